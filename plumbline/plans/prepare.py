@@ -85,13 +85,24 @@ def write_clean_and_split(
     """Run steps 1 to 6, write the split table partitioned by ``split``, quarantine rows
     without a usable label and copy the processed table to the backup zone.
 
-    Reading the written table back (instead of reusing the plan) cuts the lineage, so a lost
-    executor never forces the dedupe and split to run again.
+    The de-duplicated, labelled rows are written once to a staging table; the split, the
+    quarantine and the class counts all read that table, so the dedupe shuffle and the label
+    join run once and a lost executor never forces them to run again.
     """
     loc = PreparedTables(out_root)
-    out = split_rows(records, labels, test_share, seed)
+    staging = f"{out_root}/staging"
+    dedup = deduplicated(records).select("record_id", *FEATURES)
+    lab = C.distinct_labels(labels.select("record_id", LABEL))
+    staged = dedup.join(lab, "record_id", "left").select(
+        "record_id", *FEATURES, F.col(LABEL).alias("raw_income"), fx.normalize_label(LABEL).alias(LABEL)
+    )
+    staged.write.mode("overwrite").parquet(staging)
+    staged = records.sparkSession.read.parquet(staging)
+    usable = F.coalesce(fx.is_usable_label(LABEL), F.lit(False))
+    clean = staged.filter(usable).select("record_id", *FEATURES, LABEL)
+    out = _stratified_split(clean, LABEL, "record_id", test_share, seed)
     out.write.mode("overwrite").partitionBy("split").parquet(loc.processed)
-    quarantined_rows(records, labels).write.mode("overwrite").parquet(loc.quarantine)
+    staged.filter(~usable).write.mode("overwrite").parquet(loc.quarantine)
     snapshot(records.sparkSession, loc.processed, loc.backup)
     return loc
 
