@@ -195,6 +195,10 @@ def fit_transform(train: DataFrame, spec: FeatureSpec | None = None) -> FittedTr
     prior = float(stats["_pos"]) / n_rows
 
     cats = spec.categorical
+    spark = train.sparkSession
+    if not cats:
+        empty = spark.createDataFrame([], PARAMS_SCHEMA)
+        return FittedTransform(spec, fill_mean, scale_mean, scale_sd, {}, prior, empty, 0)
     long = train.select(
         pos.alias("_p"),
         F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("category")) for c in cats])),
@@ -215,7 +219,6 @@ def fit_transform(train: DataFrame, spec: FeatureSpec | None = None) -> FittedTr
             counts.unpersist()
             raise FitError(f"column {c!r} is entirely null in the train rows")
 
-    spark = train.sparkSession
     mode_df = spark.createDataFrame(list(fill_mode.items()), "column_name string, mode string")
     # Null rows join their column's mode; a partial re-aggregation merges them.
     filled = (

@@ -28,7 +28,7 @@ from plumbline import functions as fx
 from plumbline.operators import contracts as K
 from plumbline.schema import FEATURES, LABELS_SCHEMA, PREDICTIONS_SCHEMA, RECORDS_SCHEMA, STRING_FEATURES
 
-TWO_DAYS = F.expr("INTERVAL 2 DAYS")
+LATE_AFTER_MICROS = 2 * 86_400_000_000  # arrival more than 2 days after collection
 
 
 def read_stream(spark: SparkSession, folder: str, schema, files_per_batch: int | None = None) -> DataFrame:
@@ -111,7 +111,7 @@ def quality_counts_stream(records: DataFrame, rules: list[K.ColumnRule]) -> Data
         sentinels.alias("_s"),
         nulls.alias("_n"),
         K.any_bound_failure(records, rules).alias("_r"),
-        (F.col("ingested_at") > F.col("collected_at") + TWO_DAYS).alias("_late"),
+        (F.unix_micros("ingested_at") - F.unix_micros("collected_at") > F.lit(LATE_AFTER_MICROS)).alias("_late"),
     )
     return flagged.groupBy("ingest_date").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_rows"),
