@@ -17,7 +17,7 @@ from plumbline.operators.features import FeatureSpec, FittedTransform, fit_trans
 from plumbline.plans import prepare
 from plumbline.plans.sql import SPLIT_CTES
 from plumbline.schema import ENCODED, LABEL, LOGGED, ORDINAL, SCALED, STRING_FEATURES, TARGET_ENCODED
-from plumbline.workspace import job_dir
+from plumbline.workspace import files_fingerprint, fingerprint, job_dir, reuse_or_run
 
 NUMERIC_FILLED = ["age", "hours_per_week", "capital_gain", "capital_loss"]
 MODE_FILLED = ORDINAL + TARGET_ENCODED
@@ -47,8 +47,12 @@ def write_encoded(spark: SparkSession, split_path: str, root: str) -> EncodedTab
 
 
 def encoded_tables(spark: SparkSession, tables_dir: str) -> EncodedTables:
+    """The written transform and encoded splits, rerun only when the split table changed."""
     loc = prepare.prepared(spark, tables_dir)
-    return write_encoded(spark, loc.processed, job_dir(spark, "preprocess_splits", tables_dir))
+    root = job_dir(spark, "preprocess_splits", tables_dir)
+    key = fingerprint("preprocess_splits", files_fingerprint(spark, loc.processed))
+    reuse_or_run(spark, root, key, lambda: write_encoded(spark, loc.processed, root))
+    return EncodedTables(f"{root}/transform", f"{root}/encoded", loc.processed)
 
 
 def read_encoded(spark: SparkSession, path: str) -> DataFrame:
@@ -68,8 +72,9 @@ def reload_fitted_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _split_and_fit(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, FittedTransform]:
-    split = prepare.split_table(spark, tables_dir)
-    return split, fit_on_train(split)
+    """The split rows and the saved transform fitted on their train rows."""
+    enc = encoded_tables(spark, tables_dir)
+    return prepare.read_split_table(spark, enc.split_path), FittedTransform.load(spark, enc.transform_path)
 
 
 def fitted_params(spark: SparkSession, tables_dir: str) -> DataFrame:

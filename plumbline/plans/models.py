@@ -19,7 +19,7 @@ from plumbline.plans import features, prepare
 from plumbline.schema import ENCODED, LABEL, STRING_FEATURES
 from plumbline.sources import tables
 from plumbline.sources.reports import write_metric_documents
-from plumbline.workspace import job_dir
+from plumbline.workspace import files_fingerprint, fingerprint, job_dir, reuse_or_run
 
 
 def _catalog(spark: SparkSession, tables_dir: str) -> list[ML.ModelSpec]:
@@ -29,21 +29,35 @@ def _catalog(spark: SparkSession, tables_dir: str) -> list[ML.ModelSpec]:
 def train_and_save(
     spark: SparkSession, enc: features.EncodedTables, specs: list[ML.ModelSpec], models_root: str
 ) -> dict[str, str]:
-    """Fit each model on the train rows and save it; returns model name -> saved path."""
-    encoded = features.read_encoded(spark, enc.encoded_path)
-    labels = prepare.read_split_table(spark, enc.split_path).select("record_id", LABEL)
-    train_enc = encoded.filter(F.col("split") == "train")
-    frame = ML.training_frame(train_enc, labels, ENCODED).cache()
-    n_train = frame.count()
+    """Fit each model on the train rows and save it; returns model name -> saved path.
+
+    A model already saved for the same encoded table, specification and library code is
+    reused. The training frame is built and cached only when some model needs fitting.
+    """
+    encoded_key = files_fingerprint(spark, enc.encoded_path)
+    frame = None
+    n_train = 0
     paths = {}
     try:
         for spec in specs:
-            model = ML.fit_model(spec, frame, n_train)
-            path = f"{models_root}/{spec.model_name}"
-            model.write().overwrite().save(path)
+            root = f"{models_root}/{spec.model_name}"
+            path = f"{root}/model"
+
+            def fit(spec=spec, path=path):
+                nonlocal frame, n_train
+                if frame is None:
+                    encoded = features.read_encoded(spark, enc.encoded_path)
+                    labels = prepare.read_split_table(spark, enc.split_path).select("record_id", LABEL)
+                    train_enc = encoded.filter(F.col("split") == "train")
+                    frame = ML.training_frame(train_enc, labels, ENCODED).cache()
+                    n_train = frame.count()
+                ML.fit_model(spec, frame, n_train).write().overwrite().save(path)
+
+            reuse_or_run(spark, root, fingerprint("model", encoded_key, repr(spec)), fit)
             paths[spec.model_name] = path
     finally:
-        frame.unpersist()
+        if frame is not None:
+            frame.unpersist()
     return paths
 
 

@@ -24,7 +24,7 @@ from plumbline.operators.split import stratified_split as _stratified_split
 from plumbline.plans.sql import CLEAN_CTES, FEATURE_LIST, SENTINEL_FREE_RECORDS, SPLIT_CTES, normalized
 from plumbline.schema import FEATURES, LABEL, RECORDS_SCHEMA, STRING_FEATURES
 from plumbline.sources import tables
-from plumbline.workspace import job_dir
+from plumbline.workspace import files_fingerprint, fingerprint, job_dir, reuse_or_run
 
 SPLIT_SEED = 42
 TEST_SHARE = 0.2
@@ -118,12 +118,22 @@ def read_split_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def prepared(spark: SparkSession, tables_dir: str) -> PreparedTables:
-    """Run (or re-run) the written clean-and-split job for a folder of raw tables."""
-    return write_clean_and_split(
-        tables.records(spark, tables_dir),
-        tables.labels(spark, tables_dir),
-        job_dir(spark, "clean_and_split", tables_dir),
+    """The written clean-and-split outputs for a folder of raw tables.
+
+    The job runs unless finished outputs for the same input files, parameters and library
+    code are already in place.
+    """
+    root = job_dir(spark, "clean_and_split", tables_dir)
+    key = fingerprint(
+        "clean_and_split",
+        files_fingerprint(spark, tables.table_path(tables_dir, "census_records")),
+        files_fingerprint(spark, tables.table_path(tables_dir, "census_labels")),
+        repr((TEST_SHARE, SPLIT_SEED)),
     )
+    records = tables.records(spark, tables_dir)
+    labels = tables.labels(spark, tables_dir)
+    reuse_or_run(spark, root, key, lambda: write_clean_and_split(records, labels, root))
+    return PreparedTables(root)
 
 
 def split_table(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,16 +1,25 @@
-"""Where jobs put the tables, models and reports they write.
+"""Where jobs put the tables, models and reports they write, and when they can reuse them.
 
 Jobs write into the shared folder the cluster names in ``spark.checkpoint.dir`` (the same
 place Spark keeps reliable checkpoints), so written tables survive the loss of any executor
 and cut long lineages. When a session names no such folder, the session's warehouse folder
 (also shared storage on a cluster) is used and made the context's checkpoint folder.
+
+A stage that writes tables (cleaning, features, training) records a fingerprint of its
+inputs next to its outputs once it has finished. A later call with the same fingerprint
+reuses the outputs instead of recomputing them, as a pipeline tool reuses stage outputs; any
+change of input files, parameters or library code gives a new fingerprint and a rerun.
 """
 
 from __future__ import annotations
 
 import hashlib
+import os
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -27,3 +36,58 @@ def job_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
     """Stable folder for one job over one set of input tables."""
     tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
     return f"{shared_root(spark)}/plumbline/{tag}/{job}"
+
+
+def _library_digest() -> str:
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    h = hashlib.sha1()
+    for base, _, files in sorted(os.walk(pkg)):
+        for name in sorted(files):
+            if name.endswith(".py"):
+                with open(os.path.join(base, name), "rb") as fh:
+                    h.update(name.encode())
+                    h.update(fh.read())
+    return h.hexdigest()
+
+
+_LIBRARY_DIGEST = _library_digest()
+
+
+def files_fingerprint(spark: SparkSession, path: str) -> str:
+    """File count, total size, newest modification time and a path checksum of a dataset.
+
+    Computed by Spark over the file listing (no file content is read), in one aggregate.
+    """
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    row = listing.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("length").alias("bytes"),
+        F.max("modificationTime").alias("mtime"),
+        F.bit_xor(F.xxhash64("path")).alias("paths"),
+    ).first()
+    return f"{row['n']}:{row['bytes']}:{row['mtime']}:{row['paths']}"
+
+
+def fingerprint(*parts: str) -> str:
+    h = hashlib.sha1(_LIBRARY_DIGEST.encode())
+    for p in parts:
+        h.update(b"\x00")
+        h.update(p.encode())
+    return h.hexdigest()
+
+
+def reuse_or_run(spark: SparkSession, out_root: str, key: str, run: Callable[[], None]) -> bool:
+    """Run ``run`` unless ``out_root`` already holds finished outputs for ``key``.
+
+    Returns True when the outputs were reused.
+    """
+    marker = f"{out_root}/_inputs"
+    try:
+        found = spark.read.text(marker).first()
+        if found is not None and found.value == key:
+            return True
+    except AnalysisException:
+        pass
+    run()
+    spark.createDataFrame([(key,)], "value string").coalesce(1).write.mode("overwrite").text(marker)
+    return False
