@@ -23,8 +23,9 @@ def null_sentinels(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
 
 
 def distinct_labels(labels: DataFrame, key: str = "record_id") -> DataFrame:
-    """One label row per key. Repeated label rows are exact copies, so any copy serves."""
-    return labels.dropDuplicates([key])
+    """One label row per key. Repeated label rows are exact copies, so a distinct over the
+    whole row (a hash aggregate on the row, combined map-side) serves."""
+    return labels.distinct()
 
 
 def dedupe_keep_first(df: DataFrame, features: Sequence[str], key: str = "record_id") -> DataFrame:
@@ -64,4 +65,4 @@ def usable_labels(labels: DataFrame, key: str = "record_id", label: str = "incom
 
 def sync_labels(labels: DataFrame, kept: DataFrame, key: str = "record_id") -> DataFrame:
     """Label rows whose key survived cleaning; a semi join, so no label row is created."""
-    return labels.dropDuplicates([key]).join(kept.select(key), key, "left_semi")
+    return labels.distinct().join(kept.select(key), key, "left_semi")

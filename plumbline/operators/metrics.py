@@ -186,34 +186,50 @@ def roc_auc(scored: DataFrame, groups: Sequence[str], positive: str = POSITIVE)
 
 
 def roc_auc_binned(
-    scored: DataFrame, groups: Sequence[str], positive: str = POSITIVE, bins_per_class: int = 400
+    scored: DataFrame, groups: Sequence[str], positive: str = POSITIVE, bins_per_class: int = 200
 ) -> DataFrame:
-    """Approximate ROC AUC from quantile bins, with counts exact.
-
-    Bin edges are approximate quantiles of each class's scores; a score equal to an edge has
-    its own bin, so exact ties stay exact. Pairs inside one open bin count one half, so the
-    error is at most about half the largest share of one class in a bin, 1/(2 * bins_per_class)
-    plus the quantile error. The edges table has one row per group.
+    """Approximate ROC AUC from quantile bins, with counts exact; no per-score sort.
+
+    Bin edges are approximate quantiles of each class's scores (one small row per group). A
+    score equal to an edge has its own bin, so exact ties stay exact; pairs inside one open
+    bin count one half. With at most 1/bins_per_class of either class in an open bin, the
+    error is below 1/(2 * bins_per_class) plus the quantile error. Each row finds its bin by
+    a binary search over the sorted edges (log2 of the edge count steps), and the only
+    shuffle is the per-(group, bin) count.
     """
     g = list(groups)
     probs = F.array(*[F.lit((i + 0.5) / bins_per_class) for i in range(bins_per_class)])
-    rows = scored.filter(F.col("score").isNotNull()).withColumn(
-        "_pos", (F.col("label") == F.lit(positive)).cast("long")
+    rows = scored.filter(F.col("score").isNotNull()).select(
+        *g, "score", (F.col("label") == F.lit(positive)).cast("long").alias("_pos")
     )
+    size = 1
+    while size <= 2 * bins_per_class:
+        size *= 2
     edges = (
         rows.groupBy(*g, "_pos")
-        .agg(F.percentile_approx("score", probs, 20 * bins_per_class).alias("_e"))
+        .agg(F.percentile_approx("score", probs, 50 * bins_per_class).alias("_e"))
         .groupBy(*g)
         .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("_e")))).alias("_edges"))
+        .select(
+            *g,
+            F.concat(
+                "_edges", F.array_repeat(F.lit(float("inf")), F.lit(size) - F.size("_edges"))
+            ).alias("_edges"),
+        )
     )
-    below = F.size(F.filter(F.col("_edges"), lambda e: e < F.col("score")))
-    on_edge = F.array_contains(F.col("_edges"), F.col("score"))
+    located = rows.join(edges, g).withColumn("_below", F.lit(0))
+    step = size // 2
+    while step >= 1:
+        cand = F.col("_below") + F.lit(step)
+        located = located.withColumn(
+            "_below", F.when(F.try_element_at("_edges", cand) < F.col("score"), cand).otherwise(F.col("_below"))
+        )
+        step //= 2
+    on_edge = F.try_element_at("_edges", F.col("_below") + 1) == F.col("score")
     binned = (
-        score_counts(scored, g, positive)
-        .join(edges, g)
-        .withColumn("_bin", below * 2 + F.when(on_edge, 0).otherwise(1))
+        located.withColumn("_bin", F.col("_below") * 2 + F.when(on_edge, 1).otherwise(0))
         .groupBy(*g, "_bin")
-        .agg(F.sum("p").alias("p"), F.sum("q").alias("q"))
+        .agg(F.sum("_pos").alias("p"), F.sum(1 - F.col("_pos")).alias("q"))
     )
     w = Window.partitionBy(*g).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
     contrib = binned.withColumn("_qb", F.coalesce(F.sum("q").over(w), F.lit(0))).withColumn(

@@ -117,19 +117,30 @@ def evaluation_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.evaluation(scored_rows(spark, tables_dir), GROUPS)
 
 
+def evaluated_tables(spark: SparkSession, scored: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+    """Write the per-group metrics and classification reports once and read them back.
+
+    The scored rows feed three aggregates (confusion counts, score counts, reports); they are
+    cached for the duration so the label join runs once. Reports are then built from the
+    small written tables.
+    """
+    scored = scored.cache()
+    try:
+        M.evaluation(scored, GROUPS).write.mode("overwrite").parquet(f"{root}/metrics")
+        M.classification_report(M.confusion_matrix(scored, GROUPS), GROUPS).write.mode("overwrite").parquet(
+            f"{root}/class_report"
+        )
+    finally:
+        scored.unpersist()
+    return spark.read.parquet(f"{root}/metrics"), spark.read.parquet(f"{root}/class_report")
+
+
 def evaluate_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accuracy, macro F1 and exact AUC per run and model; also writes the JSON reports."""
-    scored = scored_rows(spark, tables_dir)
-    ev = M.evaluation(scored, GROUPS)
-    report = M.classification_report(M.confusion_matrix(scored, GROUPS), GROUPS)
     root = job_dir(spark, "evaluate_models", tables_dir)
+    ev, report = evaluated_tables(spark, scored_rows(spark, tables_dir), root)
     write_metric_documents(ev, report, f"{root}/reports")
-    return spark.read.parquet(_persist(ev, f"{root}/metrics"))
-
-
-def _persist(df: DataFrame, path: str) -> str:
-    df.write.mode("overwrite").parquet(path)
-    return path
+    return ev
 
 
 EVALUATE_MODELS_SQL = f"""
@@ -143,10 +154,9 @@ FROM acc JOIN f USING (run_id, model_name) LEFT JOIN auc USING (run_id, model_na
 
 def write_metric_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write one JSON report per run and model and one combined report per run."""
-    scored = scored_rows(spark, tables_dir)
-    ev = M.evaluation(scored, GROUPS)
-    report = M.classification_report(M.confusion_matrix(scored, GROUPS), GROUPS)
-    return write_metric_documents(ev, report, f"{job_dir(spark, 'write_metric_reports', tables_dir)}/reports")
+    root = job_dir(spark, "write_metric_reports", tables_dir)
+    ev, report = evaluated_tables(spark, scored_rows(spark, tables_dir), root)
+    return write_metric_documents(ev, report, f"{root}/reports")
 
 
 def prediction_stability(

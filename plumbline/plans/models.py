@@ -11,11 +11,11 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.operators import metrics as M
 from plumbline.operators import models as ML
 from plumbline.operators.clean import null_sentinels as _null_sentinels
 from plumbline.operators.features import FittedTransform
 from plumbline.plans import features, prepare
+from plumbline.plans.evaluate import evaluated_tables
 from plumbline.schema import ENCODED, LABEL, STRING_FEATURES
 from plumbline.sources import tables
 from plumbline.sources.reports import write_metric_documents
@@ -140,10 +140,7 @@ def evaluate_trained_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = scored.join(labels, "record_id")
     root = job_dir(spark, "evaluate_trained_models", tables_dir)
     scored.write.mode("overwrite").parquet(f"{root}/scored")
-    scored = spark.read.parquet(f"{root}/scored")
-    groups = ["run_id", "model_name"]
-    ev = M.evaluation(scored, groups)
-    report = M.classification_report(M.confusion_matrix(scored, groups), groups)
+    ev, report = evaluated_tables(spark, spark.read.parquet(f"{root}/scored"), root)
     write_metric_documents(ev, report, f"{root}/reports")
     return ev.select("model_name", "n_rows", "accuracy", "f1_macro", "roc_auc")
 
@@ -152,7 +149,7 @@ def score_unlabelled_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score records that never got a label with the saved transform and global model."""
     enc, specs, paths = _trained(spark, tables_dir, ["global"])
     records = _null_sentinels(tables.records(spark, tables_dir), STRING_FEATURES)
-    unlabelled = records.dropDuplicates(["record_id"]).join(
+    unlabelled = records.distinct().join(
         tables.labels(spark, tables_dir).select("record_id"), "record_id", "left_anti"
     )
     fitted = FittedTransform.load(spark, enc.transform_path)
