@@ -45,6 +45,15 @@ def dedupe_keep_first(df: DataFrame, features: Sequence[str], key: str = "record
     )
 
 
+def keep_first_keys(df: DataFrame, features: Sequence[str], key: str = "record_id") -> DataFrame:
+    """``key`` and features of the row kept per feature tuple, when no other column is needed.
+
+    ``min(key)`` has a fixed-width buffer, so this runs as a hash aggregate (the struct form
+    in :func:`dedupe_keep_first` needs a sort-based one), partial and combined map-side.
+    """
+    return df.groupBy(*features).agg(F.min(key).alias(key)).select(key, *features)
+
+
 def attach_labels(
     features: DataFrame,
     labels: DataFrame,

@@ -42,10 +42,14 @@ def deduplicated(records: DataFrame) -> DataFrame:
     return C.dedupe_keep_first(sentinel_free(records), FEATURES, "record_id")
 
 
+def deduplicated_keys(records: DataFrame) -> DataFrame:
+    """Steps 1 to 3 keeping only record_id and the 14 features (a hash aggregate)."""
+    return C.keep_first_keys(sentinel_free(records), FEATURES, "record_id")
+
+
 def clean_rows(records: DataFrame, labels: DataFrame) -> DataFrame:
     """Steps 1 to 5: record_id, the 14 features after step 2 and the normalised income."""
-    dedup = deduplicated(records).select("record_id", *FEATURES)
-    return dedup.join(C.usable_labels(labels), "record_id")
+    return deduplicated_keys(records).join(C.usable_labels(labels), "record_id")
 
 
 def split_rows(
@@ -57,7 +61,7 @@ def split_rows(
 
 def quarantined_rows(records: DataFrame, labels: DataFrame) -> DataFrame:
     """Deduplicated records whose label is missing or not one of the two classes."""
-    dedup = deduplicated(records)
+    dedup = deduplicated_keys(records)
     lab = C.distinct_labels(labels.select("record_id", LABEL))
     joined = dedup.join(lab, "record_id", "left")
     return joined.withColumn("normalized_income", fx.normalize_label(LABEL)).filter(
@@ -91,7 +95,7 @@ def write_clean_and_split(
     """
     loc = PreparedTables(out_root)
     staging = f"{out_root}/staging"
-    dedup = deduplicated(records).select("record_id", *FEATURES)
+    dedup = deduplicated_keys(records)
     lab = C.distinct_labels(labels.select("record_id", LABEL))
     staged = dedup.join(lab, "record_id", "left").select(
         "record_id", *FEATURES, F.col(LABEL).alias("raw_income"), fx.normalize_label(LABEL).alias(LABEL)
@@ -291,7 +295,7 @@ JOIN (SELECT DISTINCT record_id, income FROM census_labels) l USING (record_id)"
 
 def sync_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label rows whose record survived keep-first de-duplication."""
-    kept = deduplicated(tables.records(spark, tables_dir))
+    kept = deduplicated_keys(tables.records(spark, tables_dir))
     return C.sync_labels(tables.labels(spark, tables_dir), kept).select("record_id", LABEL, "labelled_at")
 
 
