@@ -240,3 +240,39 @@ SELECT run_id, model_name, CAST(n_rows AS BIGINT) AS n_rows, CAST(n_records AS B
        coalesce(n_conflicting, 0) = 0 AND coalesce(n_unknown, 0) = 0 AND run_records = n_records AND null_pred = 0 AS ok
 FROM rows JOIN dr USING (run_id, model_name) JOIN run USING (run_id)
 LEFT JOIN conf USING (run_id, model_name) LEFT JOIN unk USING (run_id, model_name)"""
+
+
+def model_scores_by_enumerator(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy and positive shares of stored predictions per run, model and enumerator.
+
+    Shows whether one collection channel drives model errors. Rows as in accuracy_by_model,
+    each with the enumerator of its record; the aggregate is partial, so the bulk channel
+    holding a large share of rows is combined map-side.
+    """
+    scored = scored_rows(spark, tables_dir)
+    owners = tables.records(spark, tables_dir).select("record_id", "enumerator_id").distinct()
+    rows = scored.join(owners, "record_id")
+    out = rows.groupBy(*GROUPS, "enumerator_id").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(F.col("label") == F.col("predicted")).alias("n_correct"),
+        F.count_if(F.col("predicted") == F.lit(">50K")).alias("n_pred_pos"),
+        F.count_if(F.col("label") == F.lit(">50K")).alias("n_true_pos"),
+    )
+    return out.select(
+        *GROUPS,
+        "enumerator_id",
+        F.col("n_rows").cast("bigint"),
+        (F.col("n_correct") / F.col("n_rows")).alias("accuracy"),
+        (F.col("n_pred_pos") / F.col("n_rows")).alias("predicted_positive_share"),
+        (F.col("n_true_pos") / F.col("n_rows")).alias("label_positive_share"),
+    )
+
+
+MODEL_SCORES_BY_ENUMERATOR_SQL = f"""
+WITH {_SCORED_SQL},
+  o AS (SELECT DISTINCT record_id, enumerator_id FROM census_records)
+SELECT run_id, model_name, enumerator_id, CAST(count(*) AS BIGINT) AS n_rows,
+       count_if(label = predicted) / count(*) AS accuracy,
+       count_if(predicted = '>50K') / count(*) AS predicted_positive_share,
+       count_if(label = '>50K') / count(*) AS label_positive_share
+FROM s JOIN o USING (record_id) GROUP BY ALL"""

@@ -522,13 +522,21 @@ def validation_report(
     try:
         rules = K.load_rules(contract)
         cols_ok = all(r["type_ok"] for r in K.check_columns(spark, records.schema, rules).collect())
-        n_rows = records.count()
-        report["n_rows"] = n_rows
-        n_bad = records.filter(K.any_failure(records, rules)).limit(1).count()
-        report["schema_valid"] = bool(cols_ok and n_bad == 0)
         rows = records_with_income(records, labels)
+        profiled = FEATURES + [LABEL]
+        # One pass: row count, rows failing a rule, and null cells per column.
+        first = rows.agg(
+            F.count(F.lit(1)).alias("_rows"),
+            F.count_if(K.any_failure(rows, rules)).alias("_bad"),
+            *[F.count_if(K.is_missing(rows, c)).alias(f"_n{i}") for i, c in enumerate(profiled)],
+        ).first()
+        n_rows = int(first["_rows"])
+        report["n_rows"] = n_rows
+        report["schema_valid"] = bool(cols_ok and first["_bad"] == 0)
         report["nulls_pct"] = {
-            r["column_name"]: float(r["pct"]) for r in P.null_profile(rows, FEATURES + [LABEL]).collect()
+            c: round_half_even(first[f"_n{i}"] * 100.0 / n_rows, 4)
+            for i, c in enumerate(profiled)
+            if first[f"_n{i}"] > 0
         }
         fence_list = P.fences(P.quartile_aggregate(records, [n for n, _, _ in P.numeric_columns(records.schema, RECORD_KEYS)]))
         firsts = P.first_outliers(P.iqr_outliers(records, fence_list), 50).collect()
@@ -536,12 +544,19 @@ def validation_report(
         for r in sorted(firsts, key=lambda r: (r["column_name"], r["rank"])):
             outl.setdefault(r["column_name"], []).append(int(r["record_id"]))
         report["outliers"] = outl
-        report["duplicates"] = int(P.duplicate_count(rows, FEATURES + [LABEL]).first()["duplicates"])
+        report["duplicates"] = int(P.duplicate_count(rows, profiled).first()["duplicates"])
     except Exception as exc:  # a failing step is reported, not raised
         report["error"] = f"{type(exc).__name__}: {exc}"
     return spark.createDataFrame([tuple(report[f.name] for f in REPORT_SCHEMA.fields)], REPORT_SCHEMA)
 
 
+def round_half_even(x: float, places: int) -> float:
+    """Decimal half-to-even rounding of a double, as Spark's bround does."""
+    from decimal import ROUND_HALF_EVEN, Decimal
+
+    return float(Decimal(repr(x)).quantize(Decimal(1).scaleb(-places), rounding=ROUND_HALF_EVEN))
+
+
 def write_report_json(report: DataFrame, path: str) -> None:
     """Write a report as JSON, keeping null fields."""
     report.coalesce(1).write.mode("overwrite").option("ignoreNullFields", "false").json(path)
@@ -571,3 +586,33 @@ def report_as_json(report: DataFrame) -> str:
     row = report.first().asDict(recursive=True)
     row["report_time"] = None if row["report_time"] is None else row["report_time"].isoformat()
     return json.dumps(row)
+
+
+def label_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long labels lag behind record arrival, per UTC collection month.
+
+    Labelled records only (distinct rows of both tables, inner join). delay: labelled_at minus
+    ingested_at in whole seconds, negative when the label came first. Sizes how long a
+    streaming label join must keep unmatched records.
+    """
+    rec = tables.records(spark, tables_dir).select("record_id", "collected_at", "ingested_at").distinct()
+    lab = tables.labels(spark, tables_dir).select("record_id", "labelled_at").distinct()
+    delay = (F.unix_seconds("labelled_at") - F.unix_seconds("ingested_at")).alias("delay")
+    rows = rec.join(lab, "record_id").select(fx.utc_month("collected_at").alias("month"), delay)
+    return rows.groupBy("month").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_labelled"),
+        F.count_if(F.col("delay") < 0).cast("bigint").alias("n_label_first"),
+        F.percentile(F.col("delay").cast("double"), F.lit(0.5)).alias("median_delay_s"),
+        F.max("delay").cast("bigint").alias("max_delay_s"),
+    )
+
+
+LABEL_DELAY_PROFILE_SQL = """
+WITH r AS (SELECT DISTINCT record_id, collected_at, ingested_at FROM census_records),
+l AS (SELECT DISTINCT record_id, labelled_at FROM census_labels),
+d AS (SELECT CAST(date_trunc('month', r.collected_at AT TIME ZONE 'UTC') AS DATE) AS month,
+             epoch(date_trunc('second', l.labelled_at)) - epoch(date_trunc('second', r.ingested_at)) AS delay
+      FROM r JOIN l USING (record_id))
+SELECT month, CAST(count(*) AS BIGINT) AS n_labelled, CAST(count_if(delay < 0) AS BIGINT) AS n_label_first,
+       quantile_cont(delay, 0.5) AS median_delay_s, CAST(max(delay) AS BIGINT) AS max_delay_s
+FROM d GROUP BY month"""
