@@ -89,7 +89,7 @@ class FittedTransform:
         return scalars.unionByName(self.lookups.select("param", "column_name", "category", "value"))
 
     def save(self, path: str) -> None:
-        self.params().write.mode("overwrite").parquet(f"{path}/params")
+        self.params().write.parquet(f"{path}/params")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, spec: FeatureSpec | None = None) -> FittedTransform:

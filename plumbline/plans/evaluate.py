@@ -9,7 +9,7 @@ from plumbline.operators import metrics as M
 from plumbline.plans.sql import normalized
 from plumbline.sources import tables
 from plumbline.sources.reports import write_metric_documents
-from plumbline.workspace import job_dir
+from plumbline.workspace import run_dir
 
 GROUPS = ["run_id", "model_name"]
 
@@ -126,8 +126,8 @@ def evaluated_tables(spark: SparkSession, scored: DataFrame, root: str) -> tuple
     """
     scored = scored.cache()
     try:
-        M.evaluation(scored, GROUPS).write.mode("overwrite").parquet(f"{root}/metrics")
-        M.classification_report(M.confusion_matrix(scored, GROUPS), GROUPS).write.mode("overwrite").parquet(
+        M.evaluation(scored, GROUPS).write.parquet(f"{root}/metrics")
+        M.classification_report(M.confusion_matrix(scored, GROUPS), GROUPS).write.parquet(
             f"{root}/class_report"
         )
     finally:
@@ -137,7 +137,7 @@ def evaluated_tables(spark: SparkSession, scored: DataFrame, root: str) -> tuple
 
 def evaluate_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accuracy, macro F1 and exact AUC per run and model; also writes the JSON reports."""
-    root = job_dir(spark, "evaluate_models", tables_dir)
+    root = run_dir(spark, "evaluate_models", tables_dir)
     ev, report = evaluated_tables(spark, scored_rows(spark, tables_dir), root)
     write_metric_documents(ev, report, f"{root}/reports")
     return ev
@@ -154,7 +154,7 @@ FROM acc JOIN f USING (run_id, model_name) LEFT JOIN auc USING (run_id, model_na
 
 def write_metric_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write one JSON report per run and model and one combined report per run."""
-    root = job_dir(spark, "write_metric_reports", tables_dir)
+    root = run_dir(spark, "write_metric_reports", tables_dir)
     ev, report = evaluated_tables(spark, scored_rows(spark, tables_dir), root)
     return write_metric_documents(ev, report, f"{root}/reports")
 

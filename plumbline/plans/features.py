@@ -42,16 +42,17 @@ def write_encoded(spark: SparkSession, split_path: str, root: str) -> EncodedTab
     fit_on_train(split).save(transform_path)
     fitted = FittedTransform.load(spark, transform_path)
     encoded_path = f"{root}/encoded"
-    fitted.transform(split).write.mode("overwrite").partitionBy("split").parquet(encoded_path)
+    fitted.transform(split).write.partitionBy("split").parquet(encoded_path)
     return EncodedTables(transform_path, encoded_path, split_path)
 
 
 def encoded_tables(spark: SparkSession, tables_dir: str) -> EncodedTables:
     """The written transform and encoded splits, rerun only when the split table changed."""
     loc = prepare.prepared(spark, tables_dir)
-    root = job_dir(spark, "preprocess_splits", tables_dir)
     key = fingerprint("preprocess_splits", files_fingerprint(spark, loc.processed))
-    reuse_or_run(spark, root, key, lambda: write_encoded(spark, loc.processed, root))
+    root = reuse_or_run(
+        spark, job_dir(spark, "preprocess_splits", tables_dir), key, lambda out: write_encoded(spark, loc.processed, out)
+    )
     return EncodedTables(f"{root}/transform", f"{root}/encoded", loc.processed)
 
 

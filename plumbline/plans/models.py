@@ -19,7 +19,7 @@ from plumbline.plans.evaluate import evaluated_tables
 from plumbline.schema import ENCODED, LABEL, STRING_FEATURES
 from plumbline.sources import tables
 from plumbline.sources.reports import write_metric_documents
-from plumbline.workspace import files_fingerprint, fingerprint, job_dir, reuse_or_run
+from plumbline.workspace import files_fingerprint, fingerprint, job_dir, reuse_or_run, run_dir
 
 
 def _catalog(spark: SparkSession, tables_dir: str) -> list[ML.ModelSpec]:
@@ -40,10 +40,8 @@ def train_and_save(
     paths = {}
     try:
         for spec in specs:
-            root = f"{models_root}/{spec.model_name}"
-            path = f"{root}/model"
 
-            def fit(spec=spec, path=path):
+            def fit(out, spec=spec):
                 nonlocal frame, n_train
                 if frame is None:
                     encoded = features.read_encoded(spark, enc.encoded_path)
@@ -51,10 +49,11 @@ def train_and_save(
                     train_enc = encoded.filter(F.col("split") == "train")
                     frame = ML.training_frame(train_enc, labels, ENCODED).cache()
                     n_train = frame.count()
-                ML.fit_model(spec, frame, n_train).write().overwrite().save(path)
+                ML.fit_model(spec, frame, n_train).write().save(f"{out}/model")
 
-            reuse_or_run(spark, root, fingerprint("model", encoded_key, repr(spec)), fit)
-            paths[spec.model_name] = path
+            key = fingerprint("model", encoded_key, repr(spec))
+            out = reuse_or_run(spark, f"{models_root}/{spec.model_name}", key, fit)
+            paths[spec.model_name] = f"{out}/model"
     finally:
         if frame is not None:
             frame.unpersist()
@@ -138,8 +137,8 @@ def evaluate_trained_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     for p in parts[1:]:
         scored = scored.unionByName(p)
     scored = scored.join(labels, "record_id")
-    root = job_dir(spark, "evaluate_trained_models", tables_dir)
-    scored.write.mode("overwrite").parquet(f"{root}/scored")
+    root = run_dir(spark, "evaluate_trained_models", tables_dir)
+    scored.write.parquet(f"{root}/scored")
     ev, report = evaluated_tables(spark, spark.read.parquet(f"{root}/scored"), root)
     write_metric_documents(ev, report, f"{root}/reports")
     return ev.select("model_name", "n_rows", "accuracy", "f1_macro", "roc_auc")

@@ -100,20 +100,20 @@ def write_clean_and_split(
     staged = dedup.join(lab, "record_id", "left").select(
         "record_id", *FEATURES, F.col(LABEL).alias("raw_income"), fx.normalize_label(LABEL).alias(LABEL)
     )
-    staged.write.mode("overwrite").parquet(staging)
+    staged.write.parquet(staging)
     staged = records.sparkSession.read.parquet(staging)
     usable = F.coalesce(fx.is_usable_label(LABEL), F.lit(False))
     clean = staged.filter(usable).select("record_id", *FEATURES, LABEL)
     out = _stratified_split(clean, LABEL, "record_id", test_share, seed)
-    out.write.mode("overwrite").partitionBy("split").parquet(loc.processed)
-    staged.filter(~usable).write.mode("overwrite").parquet(loc.quarantine)
-    snapshot(records.sparkSession, loc.processed, loc.backup)
+    out.write.partitionBy("split").parquet(loc.processed)
+    staged.filter(~usable).write.parquet(loc.quarantine)
+    copy_split_table(records.sparkSession, loc.processed, loc.backup)
     return loc
 
 
-def snapshot(spark: SparkSession, source: str, target: str) -> None:
-    """Copy a written table to a backup location, replacing an older copy."""
-    spark.read.parquet(source).write.mode("overwrite").partitionBy("split").parquet(target)
+def copy_split_table(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a written split table to a new location (which must not exist yet)."""
+    spark.read.parquet(source).write.partitionBy("split").parquet(target)
 
 
 def read_split_table(spark: SparkSession, path: str) -> DataFrame:
@@ -127,7 +127,6 @@ def prepared(spark: SparkSession, tables_dir: str) -> PreparedTables:
     The job runs unless finished outputs for the same input files, parameters and library
     code are already in place.
     """
-    root = job_dir(spark, "clean_and_split", tables_dir)
     key = fingerprint(
         "clean_and_split",
         files_fingerprint(spark, tables.table_path(tables_dir, "census_records")),
@@ -136,7 +135,9 @@ def prepared(spark: SparkSession, tables_dir: str) -> PreparedTables:
     )
     records = tables.records(spark, tables_dir)
     labels = tables.labels(spark, tables_dir)
-    reuse_or_run(spark, root, key, lambda: write_clean_and_split(records, labels, root))
+    root = reuse_or_run(
+        spark, job_dir(spark, "clean_and_split", tables_dir), key, lambda out: write_clean_and_split(records, labels, out)
+    )
     return PreparedTables(root)
 
 
@@ -379,8 +380,10 @@ def split_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def snapshot_split_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Copy the processed split table to the backup zone and compare the copy per split."""
     loc = prepared(spark, tables_dir)
-    snapshot(spark, loc.processed, loc.backup)
-    return compare_copies(spark.read.parquet(loc.processed), spark.read.parquet(loc.backup))
+    backup = f"{job_dir(spark, 'snapshot_split_tables', tables_dir)}/backup"
+    # The backup zone is this job's own folder; each snapshot replaces the older copy.
+    spark.read.parquet(loc.processed).write.mode("overwrite").partitionBy("split").parquet(backup)
+    return compare_copies(spark.read.parquet(loc.processed), spark.read.parquet(backup))
 
 
 def compare_copies(source: DataFrame, copy: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from plumbline.operators import profile as P
 from plumbline.plans.sql import FEATURE_LIST, normalized
 from plumbline.schema import FEATURES, LABEL, RECORD_KEYS, STRING_FEATURES
 from plumbline.sources import tables
-from plumbline.workspace import job_dir
+from plumbline.workspace import run_dir
 
 _NUM_LIST = ["age", "fnlwgt", "education_num", "capital_gain", "capital_loss", "hours_per_week"]
 
@@ -559,7 +559,7 @@ def round_half_even(x: float, places: int) -> float:
 
 def write_report_json(report: DataFrame, path: str) -> None:
     """Write a report as JSON, keeping null fields."""
-    report.coalesce(1).write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    report.coalesce(1).write.option("ignoreNullFields", "false").json(path)
 
 
 def validate_raw_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -578,7 +578,7 @@ def validate_raw_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
         row["report_time"] = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         return spark.createDataFrame([tuple(row[f.name] for f in REPORT_SCHEMA.fields)], REPORT_SCHEMA)
     report = validation_report(spark, records, labels, contract)
-    write_report_json(report, f"{job_dir(spark, 'validate_raw_tables', tables_dir)}/validation_report")
+    write_report_json(report, f"{run_dir(spark, 'validate_raw_tables', tables_dir)}/validation_report")
     return report
 
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -38,6 +39,11 @@ def job_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
     return f"{shared_root(spark)}/plumbline/{tag}/{job}"
 
 
+def run_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """A fresh folder for one run of a job; runs never write over each other."""
+    return f"{job_dir(spark, job, tables_dir)}/run-{uuid.uuid4().hex[:12]}"
+
+
 def _library_digest() -> str:
     pkg = os.path.dirname(os.path.abspath(__file__))
     h = hashlib.sha1()
@@ -76,18 +82,24 @@ def fingerprint(*parts: str) -> str:
     return h.hexdigest()
 
 
-def reuse_or_run(spark: SparkSession, out_root: str, key: str, run: Callable[[], None]) -> bool:
-    """Run ``run`` unless ``out_root`` already holds finished outputs for ``key``.
+def reuse_or_run(spark: SparkSession, job_root: str, key: str, run: Callable[[str], None]) -> str:
+    """The output folder of a finished run of a job for ``key``, running it if there is none.
 
-    Returns True when the outputs were reused.
+    ``run`` receives a fresh folder and writes its outputs there. Once it has finished, a
+    marker named after the key records the folder; nothing is ever written over.
     """
-    marker = f"{out_root}/_inputs"
+    marker = f"{job_root}/_done/{key}"
     try:
         found = spark.read.text(marker).first()
-        if found is not None and found.value == key:
-            return True
+        if found is not None:
+            return found.value
     except AnalysisException:
         pass
-    run()
-    spark.createDataFrame([(key,)], "value string").coalesce(1).write.mode("overwrite").text(marker)
-    return False
+    out = f"{job_root}/run-{uuid.uuid4().hex[:12]}"
+    run(out)
+    try:
+        spark.createDataFrame([(out,)], "value string").coalesce(1).write.text(marker)
+    except AnalysisException:
+        # Another run finished the same key first; its outputs are equivalent.
+        return spark.read.text(marker).first().value
+    return out
