@@ -77,6 +77,7 @@ class PreparedTables:
         self.processed = f"{root}/processed"
         self.backup = f"{root}/backup"
         self.quarantine = f"{root}/quarantine"
+        self.summary = f"{root}/summary"
 
 
 def write_clean_and_split(
@@ -108,6 +109,8 @@ def write_clean_and_split(
     out.write.partitionBy("split").parquet(loc.processed)
     staged.filter(~usable).write.parquet(loc.quarantine)
     copy_split_table(records.sparkSession, loc.processed, loc.backup)
+    spark = records.sparkSession
+    split_summary_of(records, read_split_table(spark, loc.processed)).write.json(loc.summary)
     return loc
 
 
