@@ -8,10 +8,12 @@ Membership: rows of a class are ordered by ``md5('<seed>:<key>')`` then key, and
 ``quota`` rows are train. The order depends only on the seed and the key, so the same input
 gives the same assignment under any partitioning or file order.
 
-Scale: a window over each whole class would run in one task per class. Instead the hash prefix
-cuts each class into up to 65,536 buckets; a tiny per-(class, bucket) count table tells which
-buckets lie wholly inside or outside the quota, and only the one bucket per class that holds
-the cut is ranked with a window (about 1/65,536 of the class).
+Scale: a window over each whole class would run in one task per class. Instead a hex prefix
+of the hash cuts each class into 16**k buckets, with k chosen from the row count so that a
+bucket holds about a million rows at most (k from 1 to 5). A per-(class, bucket) count table
+tells which buckets lie wholly inside or outside the quota, and only the one bucket per class
+that holds the cut is ranked with a window. The count table is broadcast while it is small
+(checked against its largest possible size) and joined with a shuffle beyond that.
 """
 
 from __future__ import annotations
@@ -19,7 +21,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_PREFIX_HEX = 4  # 16**4 = 65,536 buckets per class
+ROWS_PER_BUCKET = 1_000_000
+MAX_PREFIX_HEX = 5  # at most 16**5 = 1,048,576 buckets per class
+BROADCAST_BUCKET_ROWS = 2_000_000  # largest count table that is broadcast
 
 
 class SplitError(ValueError):
@@ -49,6 +53,15 @@ def split_quotas(class_counts: dict[str, int], test_share: float) -> dict[str, i
     return base
 
 
+def prefix_length(n_rows: int) -> int:
+    """Hex digits of the hash prefix: the fewest (at least 1) giving buckets of at most
+    about ``ROWS_PER_BUCKET`` rows, capped at ``MAX_PREFIX_HEX``."""
+    k = 1
+    while k < MAX_PREFIX_HEX and n_rows / 16**k > ROWS_PER_BUCKET:
+        k += 1
+    return k
+
+
 def split_hash(key_col: str, seed: int):
     return F.md5(F.concat(F.lit(f"{seed}:"), F.col(key_col).cast("string")))
 
@@ -70,12 +83,12 @@ def stratified_split(
         raise SplitError("the label column holds nulls")
     quotas = split_quotas(counts, test_share)
     spark = df.sparkSession
+    k = prefix_length(sum(counts.values()))
+    max_bucket_rows = len(counts) * 16**k
 
     h = split_hash(key, seed)
-    hashed = df.withColumn("_h", h).withColumn(
-        "_bucket", F.conv(F.substring("_h", 1, _PREFIX_HEX), 16, 10).cast("int")
-    )
-    # Per (class, bucket) row counts: at most classes x 65,536 rows, whatever the input size.
+    hashed = df.withColumn("_h", h).withColumn("_bucket", F.conv(F.substring("_h", 1, k), 16, 10).cast("int"))
+    # Per (class, bucket) row counts: at most classes x 16**k rows, whatever the input size.
     quota_df = spark.createDataFrame(list(quotas.items()), f"{label} string, _quota long")
     per_bucket = hashed.groupBy(label, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
     w = Window.partitionBy(label).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -90,8 +103,9 @@ def stratified_split(
         )
         .select(label, "_bucket", "_before", "_quota", "_state")
     )
-    # Bounded by classes x 65,536 rows (about 2 MB for two classes), so broadcasting is safe.
-    tagged = hashed.join(F.broadcast(per_bucket), [label, "_bucket"])
+    if max_bucket_rows <= BROADCAST_BUCKET_ROWS:
+        per_bucket = F.broadcast(per_bucket)
+    tagged = hashed.join(per_bucket, [label, "_bucket"])
 
     whole = tagged.filter(F.col("_state") < 2).withColumn(
         split_col, F.when(F.col("_state") == 0, F.lit("train")).otherwise(F.lit("test"))
