@@ -14,6 +14,10 @@ No job drops data by age. De-duplication state therefore grows with the number o
 keys; on a cluster use the RocksDB state store provider
 (``spark.sql.streaming.stateStore.providerClass``), which keeps state on local disk and in
 checkpoints instead of executor memory.
+
+State is split into as many partitions as the cluster has task slots (the context's default
+parallelism) unless a count is given; the count is fixed in the checkpoint when a query first
+starts, so it is chosen for the cluster rather than inherited from batch shuffle settings.
 """
 
 from __future__ import annotations
@@ -38,10 +42,18 @@ def read_stream(spark: SparkSession, folder: str, schema, files_per_batch: int |
     return reader.parquet(folder)
 
 
-def _run(writer, available_now: bool = True) -> StreamingQuery:
+def _run(writer, available_now: bool = True, state_partitions: int | None = None) -> StreamingQuery:
+    """Start a query (processing everything available, then stopping) and wait for it."""
+    spark = SparkSession.getActiveSession()
     if available_now:
         writer = writer.trigger(availableNow=True)
-    q = writer.start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions or max(spark.sparkContext.defaultParallelism, 1)))
+    try:
+        q = writer.start()
+    finally:
+        spark.conf.set(key, previous)
     q.awaitTermination()
     return q
 
