@@ -185,11 +185,15 @@ def prediction_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = pred.groupBy(*GROUPS).agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("predicted").isNull()).alias("_null_pred")
     )
-    distinct_rows = pred.distinct()
-    per_record = distinct_rows.groupBy(*GROUPS, "record_id").agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.count_if(F.col("score").isNull()).alias("_nulls"),
-        F.count_distinct(F.struct("predicted", "score")).alias("_versions"),
+    # Distinct rows, then distinct (predicted, score) versions per record: two hash
+    # aggregates instead of a distinct-count expansion.
+    versions = pred.distinct().groupBy(*GROUPS, "record_id", "predicted", "score").agg(
+        F.count(F.lit(1)).alias("_rows")
+    )
+    per_record = versions.groupBy(*GROUPS, "record_id").agg(
+        F.sum("_rows").alias("_rows"),
+        F.sum(F.when(F.col("score").isNull(), F.col("_rows")).otherwise(0)).alias("_nulls"),
+        F.count(F.lit(1)).alias("_versions"),
     )
     flagged = per_record.join(known.withColumn("_known", F.lit(True)), "record_id", "left")
     per_model = flagged.groupBy(*GROUPS).agg(

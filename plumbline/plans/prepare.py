@@ -319,9 +319,10 @@ def conflicting_duplicate_labels(spark: SparkSession, tables_dir: str) -> DataFr
         "record_id", fx.normalize_label(LABEL).alias("label")
     )
     rows = rec.join(lab, "record_id", "left")
+    # rows hold one row per (record_id, feature tuple), so a plain count counts distinct ids.
     groups = rows.groupBy(*FEATURES).agg(
         F.min(F.struct("record_id", "label")).alias("first"),
-        F.count_distinct("record_id").alias("n_records"),
+        F.count(F.lit(1)).alias("n_records"),
         F.array_sort(F.collect_set("label")).alias("labels"),
     )
     return groups.filter(F.size("labels") >= 2).select(
@@ -347,8 +348,11 @@ WHERE len(g.labels) >= 2"""
 
 def split_integrity_of(split: DataFrame, expected: DataFrame) -> DataFrame:
     """Disjointness, completeness and feature-row sharing of a written split (one row)."""
+    is_test = (F.col("split") == "test").cast("int")
+    # Two splits only: a key or tuple is in both when the min and max of is_test differ, a
+    # hash aggregate with no distinct expansion.
     ids = split.groupBy("record_id").agg(
-        F.count_distinct("split").alias("n_splits"),
+        (F.max(is_test) - F.min(is_test) + 1).alias("n_splits"),
     )
     exp = expected.select("record_id").distinct().withColumn("_exp", F.lit(True))
     both = ids.join(exp, "record_id", "full_outer")
@@ -360,7 +364,7 @@ def split_integrity_of(split: DataFrame, expected: DataFrame) -> DataFrame:
     )
     shared = (
         split.groupBy(*FEATURES)
-        .agg(F.count_distinct("split").alias("k"))
+        .agg((F.max(is_test) - F.min(is_test) + 1).alias("k"))
         .agg(F.count_if(F.col("k") > 1).alias("n_shared_features"))
     )
     out = one_row(id_stats, shared)
