@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from plumbline import functions as fx
 from plumbline.operators import clean as C
 from plumbline.operators.split import stratified_split as _stratified_split
-from plumbline.plans.sql import CLEAN_CTES, FEATURE_LIST, SENTINEL_FREE_RECORDS, SPLIT_CTES, normalized
+from plumbline.plans.sql import FEATURE_LIST, SENTINEL_FREE_RECORDS, SPLIT_CTES, normalized
 from plumbline.schema import FEATURES, LABEL, RECORDS_SCHEMA, STRING_FEATURES
 from plumbline.sources import tables
 from plumbline.workspace import files_fingerprint, fingerprint, job_dir, reuse_or_run
@@ -59,16 +59,6 @@ def split_rows(
     return _stratified_split(clean_rows(records, labels), LABEL, "record_id", test_share, seed)
 
 
-def quarantined_rows(records: DataFrame, labels: DataFrame) -> DataFrame:
-    """Deduplicated records whose label is missing or not one of the two classes."""
-    dedup = deduplicated_keys(records)
-    lab = C.distinct_labels(labels.select("record_id", LABEL))
-    joined = dedup.join(lab, "record_id", "left")
-    return joined.withColumn("normalized_income", fx.normalize_label(LABEL)).filter(
-        ~F.coalesce(F.col("normalized_income").isin("<=50K", ">50K"), F.lit(False))
-    )
-
-
 class PreparedTables:
     """Locations written by :func:`write_clean_and_split`."""
 
