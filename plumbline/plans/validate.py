@@ -8,7 +8,6 @@ combines them into one report that is also written as JSON.
 from __future__ import annotations
 
 import datetime as _dt
-import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -582,12 +581,6 @@ def validate_raw_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report
 
 
-def report_as_json(report: DataFrame) -> str:
-    row = report.first().asDict(recursive=True)
-    row["report_time"] = None if row["report_time"] is None else row["report_time"].isoformat()
-    return json.dumps(row)
-
-
 def label_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How long labels lag behind record arrival, per UTC collection month.
 
