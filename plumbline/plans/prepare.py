@@ -310,15 +310,19 @@ def conflicting_duplicate_labels(spark: SparkSession, tables_dir: str) -> DataFr
     )
     rows = rec.join(lab, "record_id", "left")
     # rows hold one row per (record_id, feature tuple), so a plain count counts distinct ids.
+    # min(record_id) keeps the aggregate hash-based; the kept row's label is looked up after
+    # the filter, when only conflicting groups remain.
     groups = rows.groupBy(*FEATURES).agg(
-        F.min(F.struct("record_id", "label")).alias("first"),
+        F.min("record_id").alias("first_record_id"),
         F.count(F.lit(1)).alias("n_records"),
         F.array_sort(F.collect_set("label")).alias("labels"),
     )
-    return groups.filter(F.size("labels") >= 2).select(
-        F.col("first.record_id").alias("first_record_id"),
+    conflicting = groups.filter(F.size("labels") >= 2).select("first_record_id", "n_records", "labels")
+    kept = lab.select(F.col("record_id").alias("first_record_id"), F.col("label").alias("kept_income"))
+    return conflicting.join(kept, "first_record_id", "left").select(
+        "first_record_id",
         F.col("n_records").cast("bigint"),
-        F.col("first.label").alias("kept_income"),
+        "kept_income",
         "labels",
     )
 
