@@ -190,3 +190,45 @@ def test_columns_with_hyphens_work(spark):
     df = spark.createDataFrame([(1, 5), (2, None)], "record_id long, `capital-gain` long")
     out = P.null_profile(df, ["capital-gain"]).first()
     assert out.column_name == "capital-gain" and out.n_null == 1
+
+
+# Confusion counts (true negative, false positive, false negative, true positive; positive
+# class '>50K') of four models' saved evaluation, with the macro F1 each saved report holds.
+SAVED_EVALUATIONS = {
+    "global": ((7062, 360, 936, 1399), 0.7996962433398787),
+    "capital_logit": ((6984, 438, 1602, 733), 0.645352024501155),
+    "time_linear": ((7253, 169, 2208, 127), 0.4778743629468293),
+    "work_binary": ((7422, 0, 2335, 0), 0.43203911752721347),
+}
+
+
+def test_saved_confusion_counts_reproduce_macro_f1_and_gate(spark):
+    parts = []
+    for model, ((tn, fp, fn, tp), _) in SAVED_EVALUATIONS.items():
+        for label, pred, n in (("<=50K", "<=50K", tn), ("<=50K", ">50K", fp), (">50K", "<=50K", fn), (">50K", ">50K", tp)):
+            if n:
+                parts.append(
+                    spark.range(n).select(F.lit(model).alias("model_name"), F.lit(label).alias("label"), F.lit(pred).alias("predicted"))
+                )
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    conf = M.confusion_matrix(rows, ["model_name"])
+    f1 = {r.model_name: r.f1_macro for r in M.f1_scores(conf, ["model_name"]).collect()}
+    for model, (_, want) in SAVED_EVALUATIONS.items():
+        assert abs(f1[model] - want) < 1e-12
+    passed = R.passes(F.col("f1_macro"), F.lit(False), 0.75)
+    verdict = M.f1_scores(conf, ["model_name"]).select("model_name", passed.alias("p")).collect()
+    assert sorted(r.model_name for r in verdict if r.p) == ["global"]
+
+
+def test_test_rows_never_change_fitted_statistics(spark):
+    spec = FeatureSpec(scaled=["x"], logged=[], ordinal=["c"], target=["e"], label="y")
+    rows = [(i, float(i % 5), "abc"[i % 3], "pq"[i % 2], ">50K" if i % 3 == 0 else "<=50K", "train" if i < 30 else "test") for i in range(40)]
+    schema = "record_id long, x double, c string, e string, y string, split string"
+    a = spark.createDataFrame(rows, schema)
+    # The same train rows with every test row altered.
+    b = spark.createDataFrame([r if r[5] == "train" else (r[0], 999.0, "zz", "zz", ">50K", "test") for r in rows], schema)
+    pa = sorted(fit_transform(a.filter("split = 'train'"), spec).params().collect())
+    pb = sorted(fit_transform(b.filter("split = 'train'"), spec).params().collect())
+    assert pa == pb
