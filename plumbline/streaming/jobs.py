@@ -152,8 +152,12 @@ def quality_counts(
 
 
 def prediction_monitor_stream(predictions: DataFrame) -> DataFrame:
-    """Running volume, null scores, mean score and positive share per model and UTC hour."""
-    dedup = predictions.dropDuplicates()
+    """Running volume, null scores, mean score and positive share per model and UTC hour.
+
+    Rows equal in (run_id, model_name, record_id) are exact copies, so de-duplication keeps
+    state only for those three key columns instead of whole rows.
+    """
+    dedup = predictions.dropDuplicates(["run_id", "model_name", "record_id"])
     return (
         dedup.select(
             "model_name",
