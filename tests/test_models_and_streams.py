@@ -65,3 +65,33 @@ def test_stream_restart_continues_without_duplicates(spark, sf_small, tmp_path):
     S.ingest_records(spark, landing, sink, ckpt, 1)
     out = spark.read.parquet(sink)
     assert out.count() == out.select("record_id").distinct().count() == raw.select("record_id").distinct().count()
+
+
+def test_full_training_run_reports_every_active_model(spark, sf_small):
+    from plumbline.plans import pipeline
+
+    rows = pipeline.full_training_run(spark, sf_small).collect()
+    assert sorted(r.model_name for r in rows) == ["capital_logit", "global", "time_linear", "work_binary"]
+    for r in rows:
+        assert r.threshold == 0.75
+        assert r.passed == (r.f1_macro >= 0.75)
+        assert 0.0 <= r.accuracy <= 1.0 and r.n_rows > 0
+
+
+def test_ingest_fails_without_writing_when_an_input_is_missing(spark, tmp_path):
+    import os
+
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from plumbline.plans import pipeline
+    from plumbline.workspace import job_dir
+
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    # Only a record table is present; the label table is missing.
+    spark.range(3).selectExpr("id AS record_id").write.parquet(str(folder / "census_records.parquet"))
+    with pytest.raises(AnalysisException):
+        pipeline.ingest_census_tables(spark, str(folder))
+    target = job_dir(spark, "ingest_census_tables", str(folder))
+    assert not os.path.exists(target.removeprefix("file:"))
