@@ -28,7 +28,13 @@ def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monthly_feature_drift(spark: SparkSession, tables_dir: str, reference_month: _dt.date = REFERENCE_MONTH) -> DataFrame:
     """PSI of each numeric feature for every later collection month against the reference month."""
-    rec = tables.records(spark, tables_dir).distinct().withColumn("_month", fx.utc_month("collected_at"))
+    # Copies of a record are identical: a distinct over the columns used keeps one per record.
+    rec = (
+        tables.records(spark, tables_dir)
+        .select("record_id", "collected_at", *NUMERIC_FEATURES)
+        .distinct()
+        .withColumn("_month", fx.utc_month("collected_at"))
+    )
     ref_month = F.lit(reference_month)
     edges = D.decile_edges(rec.filter(F.col("_month") == ref_month), NUMERIC_FEATURES)
     rows = rec.filter(F.col("_month") >= ref_month)

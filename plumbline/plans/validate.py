@@ -463,7 +463,9 @@ FROM rows JOIN cov USING (batch_id)"""
 
 def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Arrival delay per UTC collection month: count, late count, median and largest lag."""
-    rec = tables.records(spark, tables_dir).distinct()
+    # Copies of a record are identical, so the distinct over the three needed columns keeps
+    # one row per record while shuffling only those columns.
+    rec = tables.records(spark, tables_dir).select("record_id", "collected_at", "ingested_at").distinct()
     lag = (F.unix_seconds("ingested_at") - F.unix_seconds("collected_at")).alias("lag")
     rows = rec.select(fx.utc_month("collected_at").alias("month"), lag)
     return rows.groupBy("month").agg(
@@ -516,7 +518,7 @@ def validation_report(
         "n_rows": None,
         "n_features": len(FEATURES),
         "error": None,
-        "report_time": _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None),
+        "report_time": _dt.datetime.now(_dt.timezone.utc),
     }
     try:
         rules = K.load_rules(contract)
@@ -574,7 +576,7 @@ def validate_raw_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
         row = {f.name: None for f in REPORT_SCHEMA.fields}
         row["error"] = f"missing input: {exc}".splitlines()[0]
         row["n_features"] = len(FEATURES)
-        row["report_time"] = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+        row["report_time"] = _dt.datetime.now(_dt.timezone.utc)
         return spark.createDataFrame([tuple(row[f.name] for f in REPORT_SCHEMA.fields)], REPORT_SCHEMA)
     report = validation_report(spark, records, labels, contract)
     write_report_json(report, f"{run_dir(spark, 'validate_raw_tables', tables_dir)}/validation_report")
