@@ -17,11 +17,16 @@ from plumbline.schema import LABEL, POSITIVE
 
 
 def labelled_predictions(predictions: DataFrame, labels: DataFrame, key: str = "record_id") -> DataFrame:
-    """Distinct prediction rows joined with normalised, usable labels (column ``label``)."""
+    """Distinct prediction rows joined with normalised, usable labels (column ``label``).
+
+    Repeated prediction rows are exact copies, so the distinct runs over the columns the
+    metrics use (the scoring time is left out of the shuffle).
+    """
     lab = distinct_labels(labels.select(key, LABEL), key).select(
         key, fx.normalize_label(LABEL).alias("label")
     ).filter(fx.is_usable_label("label"))
-    return predictions.distinct().join(lab, key)
+    used = [c for c in predictions.columns if c != "scored_at"]
+    return predictions.select(*used).distinct().join(lab, key)
 
 
 def confusion_matrix(scored: DataFrame, groups: Sequence[str]) -> DataFrame:

@@ -163,7 +163,13 @@ def prediction_stability(
     spark: SparkSession, tables_dir: str, min_var: float = 1e-6, max_var: float = 0.25
 ) -> DataFrame:
     """Mean and population variance of each model's scores per run, checked against bounds."""
-    pred = tables.predictions(spark, tables_dir).distinct().filter(F.col("score").isNotNull())
+    # Repeated rows are exact copies; the distinct runs over the key columns and the score.
+    pred = (
+        tables.predictions(spark, tables_dir)
+        .select(*GROUPS, "record_id", "score")
+        .distinct()
+        .filter(F.col("score").isNotNull())
+    )
     out = pred.groupBy(*GROUPS).agg(
         F.count(F.lit(1)).cast("bigint").alias("n"),
         F.avg("score").alias("mean_score"),

@@ -16,7 +16,7 @@ from plumbline.operators.clean import null_sentinels as _null_sentinels
 from plumbline.operators.features import FittedTransform
 from plumbline.plans import features, prepare
 from plumbline.plans.evaluate import evaluated_tables
-from plumbline.schema import ENCODED, LABEL, STRING_FEATURES
+from plumbline.schema import ENCODED, FEATURES, LABEL, STRING_FEATURES
 from plumbline.sources import tables
 from plumbline.sources.reports import write_metric_documents
 from plumbline.workspace import files_fingerprint, fingerprint, job_dir, reuse_or_run, run_dir
@@ -147,7 +147,7 @@ def evaluate_trained_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_unlabelled_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score records that never got a label with the saved transform and global model."""
     enc, specs, paths = _trained(spark, tables_dir, ["global"])
-    records = _null_sentinels(tables.records(spark, tables_dir), STRING_FEATURES)
+    records = _null_sentinels(tables.records(spark, tables_dir).select("record_id", *FEATURES), STRING_FEATURES)
     unlabelled = records.distinct().join(
         tables.labels(spark, tables_dir).select("record_id"), "record_id", "left_anti"
     )
