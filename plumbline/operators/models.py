@@ -57,9 +57,9 @@ def estimator_for(spec: ModelSpec, n_train: int):
     """The MLlib classifier for a catalogued estimator name."""
     kind = spec.estimator
     if kind == "gradient_boosted_trees":
-        # 40 rounds of depth-4 trees at rate 0.25 matched or beat 100 rounds of depth 3 at
-        # rate 0.1 on held-out rows, at less than half the training time.
-        return GBTClassifier(maxIter=40, maxDepth=4, stepSize=0.25, seed=42, maxBins=64)
+        # 20 rounds of depth-5 trees at rate 0.4 matched 100 rounds of depth 3 at rate 0.1
+        # (and 40 rounds of depth 4 at 0.25) on held-out rows at a fraction of the time.
+        return GBTClassifier(maxIter=20, maxDepth=5, stepSize=0.4, seed=42, maxBins=64)
     if kind == "logistic_regression":
         # The objective of an L2 penalty with C = 1 on the summed loss.
         return LogisticRegression(maxIter=100, regParam=1.0 / max(n_train, 1), standardization=False)
