@@ -404,3 +404,32 @@ def compare_copies(source: DataFrame, copy: DataFrame) -> DataFrame:
         F.coalesce(F.sum("_nc"), F.lit(0)).cast("bigint").alias("n_copy"),
         F.bool_and(F.coalesce(F.col("_ns") == F.col("_nc"), F.lit(False))).alias("same"),
     )
+
+
+def split_balance_by_enumerator(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train and test rows per enumerator, to confirm the hash split does not skew channels.
+
+    Each split row is matched with the enumerator of its record; the bulk channel holding a
+    large share of rows is combined map-side by the partial aggregate.
+    """
+    split = split_table(spark, tables_dir).select("record_id", "split")
+    owners = tables.records(spark, tables_dir).select("record_id", "enumerator_id").distinct()
+    rows = split.join(owners, "record_id")
+    out = rows.groupBy("enumerator_id").agg(
+        F.count_if(F.col("split") == "train").alias("n_train"),
+        F.count_if(F.col("split") == "test").alias("n_test"),
+    )
+    return out.select(
+        "enumerator_id",
+        F.col("n_train").cast("bigint"),
+        F.col("n_test").cast("bigint"),
+        (F.col("n_test") / (F.col("n_train") + F.col("n_test"))).alias("test_share"),
+    )
+
+
+SPLIT_BALANCE_BY_ENUMERATOR_SQL = f"""
+WITH {SPLIT_CTES},
+  o AS (SELECT DISTINCT record_id, enumerator_id FROM census_records)
+SELECT enumerator_id, CAST(count_if(split = 'train') AS BIGINT) AS n_train,
+       CAST(count_if(split = 'test') AS BIGINT) AS n_test, count_if(split = 'test') / count(*) AS test_share
+FROM splitted JOIN o USING (record_id) GROUP BY enumerator_id"""
