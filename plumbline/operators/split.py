@@ -12,8 +12,9 @@ Scale: a window over each whole class would run in one task per class. Instead a
 of the hash cuts each class into 16**k buckets, with k chosen from the row count so that a
 bucket holds about a million rows at most (k from 1 to 5). A per-(class, bucket) count table
 tells which buckets lie wholly inside or outside the quota, and only the one bucket per class
-that holds the cut is ranked with a window. The count table is broadcast while it is small
-(checked against its largest possible size) and joined with a shuffle beyond that.
+that holds the cut is ranked with a window, on a projection of key, class and hash. The
+count table and the cut assignment are broadcast while small (checked against their largest
+or expected size) and joined with a shuffle beyond that.
 """
 
 from __future__ import annotations
@@ -74,9 +75,10 @@ def stratified_split(
     seed: int = 42,
     split_col: str = "split",
 ) -> DataFrame:
-    """Add ``split`` ('train' or 'test') to every row of ``df``.
+    """Add ``split`` ('train' or 'test') to every row of ``df``; ``key`` identifies a row.
 
-    Only the per-class counts (one row per class) reach the driver.
+    Only the per-class counts (one row per class) reach the driver. The full rows are read
+    once more after the small count and ranking passes, which read only key and class.
     """
     counts = {r[0]: int(r[1]) for r in df.groupBy(label).count().collect()}
     if None in counts:
@@ -105,17 +107,28 @@ def stratified_split(
     )
     if max_bucket_rows <= BROADCAST_BUCKET_ROWS:
         per_bucket = F.broadcast(per_bucket)
-    tagged = hashed.join(per_bucket, [label, "_bucket"])
 
-    whole = tagged.filter(F.col("_state") < 2).withColumn(
-        split_col, F.when(F.col("_state") == 0, F.lit("train")).otherwise(F.lit("test"))
-    )
+    # The cut buckets are ranked on a narrow projection (key, class, hash) only; they hold at
+    # most about ROWS_PER_BUCKET rows per class, so their assignment is broadcast back.
+    narrow = hashed.select(key, label, "_h", "_bucket").join(per_bucket.filter(F.col("_state") == 2), [label, "_bucket"])
     rank_w = Window.partitionBy(label, "_bucket").orderBy("_h", key)
-    cut = (
-        tagged.filter(F.col("_state") == 2)
-        .withColumn("_rank", F.col("_before") + F.row_number().over(rank_w))
-        .withColumn(split_col, F.when(F.col("_rank") <= F.col("_quota"), F.lit("train")).otherwise(F.lit("test")))
-        .drop("_rank")
+    cut = narrow.select(
+        F.col(key).alias("_cut_key"),
+        F.when(F.col("_before") + F.row_number().over(rank_w) <= F.col("_quota"), F.lit("train"))
+        .otherwise(F.lit("test"))
+        .alias("_cut_split"),
+    )
+    # A hash bucket holds about n / 16**k rows, so the cut rows number about that per class.
+    if sum(counts.values()) / 16**k * len(counts) <= BROADCAST_BUCKET_ROWS:
+        cut = F.broadcast(cut)
+
+    # One pass over the full rows: whole buckets take their state, cut rows their rank.
+    tagged = hashed.join(per_bucket.select(label, "_bucket", "_state"), [label, "_bucket"])
+    tagged = tagged.join(cut, tagged[key] == cut["_cut_key"], "left")
+    out = tagged.withColumn(
+        split_col,
+        F.when(F.col("_state") == 0, F.lit("train"))
+        .when(F.col("_state") == 1, F.lit("test"))
+        .otherwise(F.col("_cut_split")),
     )
-    cols = df.columns + [split_col]
-    return whole.select(*cols).unionByName(cut.select(*cols))
+    return out.select(*df.columns, split_col)
