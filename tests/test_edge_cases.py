@@ -176,11 +176,13 @@ def test_gate_reading_of_f1_values(spark):
         '{"f1_macro": true}',
         '{"f1_macro": {"a": 1}}',
         '{"f1_macro": 0.9',
+        '{"f1_macro": 0.9} trailing',
     ]
     df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "report_id long, body string")
     out = {r.report_id: r for r in R.judge(R.parse_reports(df), 0.75).collect()}
-    assert [out[i].passed for i in range(10)] == [True, True, False, False, False, False, False, True, False, False]
-    assert [out[i].warning for i in range(10)] == [False, False, False, False, True, True, True, False, True, True]
+    assert [out[i].passed for i in range(11)] == [True, True, False, False, False, False, False, True, False, False, False]
+    assert [out[i].warning for i in range(11)] == [False, False, False, False, True, True, True, False, True, True, True]
+    assert out[10].parsed is False
     assert math.isnan(out[3].f1_macro)
     assert out[1].f1_macro_raw == '"0.8"' and out[4].f1_macro_raw == "null" and out[6].f1_macro_raw is None
     assert out[9].parsed is False
