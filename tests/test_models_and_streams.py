@@ -95,3 +95,19 @@ def test_ingest_fails_without_writing_when_an_input_is_missing(spark, tmp_path):
         pipeline.ingest_census_tables(spark, str(folder))
     target = job_dir(spark, "ingest_census_tables", str(folder))
     assert not os.path.exists(target.removeprefix("file:"))
+
+
+def test_bounded_label_join_matches_unbounded_when_bounds_cover_the_data(spark, sf_small, tmp_path):
+    from plumbline.streaming import jobs as S
+
+    rec = spark.read.parquet(f"{sf_small}/census_records.parquet")
+    lab = spark.read.parquet(f"{sf_small}/census_labels.parquet")
+    rec_in, lab_in = str(tmp_path / "r"), str(tmp_path / "l")
+    streams.land(rec, rec_in, "ingested_at")
+    streams.land(lab, lab_in, "labelled_at")
+    S.attach_labels(spark, rec_in, lab_in, str(tmp_path / "a"), str(tmp_path / "ca"))
+    S.attach_labels(spark, rec_in, lab_in, str(tmp_path / "b"), str(tmp_path / "cb"), None, "1000 days", "1000 days")
+    a = spark.read.parquet(str(tmp_path / "a"))
+    b = spark.read.parquet(str(tmp_path / "b"))
+    assert a.count() == b.count() > 0
+    assert a.exceptAll(b).count() == 0
