@@ -44,9 +44,10 @@ def read_stream(spark: SparkSession, folder: str, schema, files_per_batch: int |
     return reader.parquet(folder)
 
 
-def _run(writer, available_now: bool = True, state_partitions: int | None = None) -> StreamingQuery:
+def _run(
+    spark: SparkSession, writer, available_now: bool = True, state_partitions: int | None = None
+) -> StreamingQuery:
     """Start a query (processing everything available, then stopping) and wait for it."""
-    spark = SparkSession.getActiveSession()
     if available_now:
         writer = writer.trigger(availableNow=True)
     key = "spark.sql.shuffle.partitions"
@@ -73,7 +74,7 @@ def ingest_records(
 ) -> StreamingQuery:
     stream = ingest_records_stream(read_stream(spark, landing, RECORDS_SCHEMA, files_per_batch))
     writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", sink)
-    return _run(writer.outputMode("append"))
+    return _run(spark, writer.outputMode("append"))
 
 
 # ----------------------------------------------------------------------------- labels
@@ -130,7 +131,7 @@ def attach_labels(
         label_delay,
     )
     writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", sink)
-    return _run(writer.outputMode("append"))
+    return _run(spark, writer.outputMode("append"))
 
 
 # ----------------------------------------------------------------------------- running aggregates
@@ -178,7 +179,7 @@ def quality_counts(
         .option("checkpointLocation", checkpoint)
         .foreachBatch(_replace_table(sink))
     )
-    return _run(writer)
+    return _run(spark, writer)
 
 
 def prediction_monitor_stream(predictions: DataFrame) -> DataFrame:
@@ -214,4 +215,4 @@ def prediction_monitor(
         .option("checkpointLocation", checkpoint)
         .foreachBatch(_replace_table(sink))
     )
-    return _run(writer)
+    return _run(spark, writer)
