@@ -29,9 +29,23 @@ def labelled_predictions(predictions: DataFrame, labels: DataFrame, key: str = "
     return predictions.select(*used).distinct().join(lab, key)
 
 
-def confusion_matrix(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
+def _rows(weight: str | None):
+    """Row count, or the sum of a weight column when rows stand for several rows."""
+    return F.count(F.lit(1)) if weight is None else F.sum(weight)
+
+
+def scored_cells(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Rows per (group..., label, predicted, score): one pass that feeds every metric.
+
+    Confusion counts and per-score counts are both sums over these cells (pass
+    ``weight="n"``), so the scored rows are read once however many metrics follow.
+    """
+    return scored.groupBy(*groups, "label", "predicted", "score").agg(F.count(F.lit(1)).alias("n"))
+
+
+def confusion_matrix(scored: DataFrame, groups: Sequence[str], weight: str | None = None) -> DataFrame:
     """Rows per (group..., label, predicted) combination that occurs; a partial aggregate."""
-    return scored.groupBy(*groups, "label", "predicted").agg(F.count(F.lit(1)).alias("n"))
+    return scored.groupBy(*groups, "label", "predicted").agg(_rows(weight).alias("n"))
 
 
 def accuracy(confusion: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -144,17 +158,22 @@ def _score_range(score):
     return F.when(F.isnan(score), F.lit(2_000_000_000)).otherwise(F.floor(v)).cast("long")
 
 
-def score_counts(scored: DataFrame, groups: Sequence[str], positive: str = POSITIVE) -> DataFrame:
+def score_counts(
+    scored: DataFrame, groups: Sequence[str], positive: str = POSITIVE, weight: str | None = None
+) -> DataFrame:
     """Positive and negative rows per (group, distinct score); rows with a null score dropped."""
     pos = (F.col("label") == F.lit(positive)).cast("long")
+    w = F.lit(1) if weight is None else F.col(weight)
     return (
         scored.filter(F.col("score").isNotNull())
         .groupBy(*groups, "score")
-        .agg(F.sum(pos).alias("p"), F.sum(1 - pos).alias("q"))
+        .agg(F.sum(pos * w).alias("p"), F.sum((1 - pos) * w).alias("q"))
     )
 
 
-def roc_auc(scored: DataFrame, groups: Sequence[str], positive: str = POSITIVE) -> DataFrame:
+def roc_auc(
+    scored: DataFrame, groups: Sequence[str], positive: str = POSITIVE, weight: str | None = None
+) -> DataFrame:
     """Exact ROC AUC per group, ties worth one half; null when a class is absent.
 
     AUC = sum over distinct scores of pos(s) * (neg below s + neg(s) / 2) / (P * N). The
@@ -163,7 +182,7 @@ def roc_auc(scored: DataFrame, groups: Sequence[str], positive: str = POSITIVE)
     sum inside each range, whose window is partitioned by (group, range).
     """
     g = list(groups)
-    per_score = score_counts(scored, g, positive).withColumn("_range", _score_range(F.col("score")))
+    per_score = score_counts(scored, g, positive, weight).withColumn("_range", _score_range(F.col("score")))
     per_range = per_score.groupBy(*g, "_range").agg(F.sum("q").alias("_rq"))
     w_range = Window.partitionBy(*g).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     per_range = per_range.withColumn("_q_before", F.coalesce(F.sum("_rq").over(w_range), F.lit(0)))
@@ -250,11 +269,13 @@ def roc_auc_binned(
     )
 
 
-def evaluation(scored: DataFrame, groups: Sequence[str], positive: str = POSITIVE) -> DataFrame:
+def evaluation(
+    scored: DataFrame, groups: Sequence[str], positive: str = POSITIVE, weight: str | None = None
+) -> DataFrame:
     """Rows used, accuracy, macro F1 and exact AUC per group."""
     g = list(groups)
-    conf = confusion_matrix(scored, g)
+    conf = confusion_matrix(scored, g, weight)
     acc = accuracy(conf, g).select(*g, "n_rows", "accuracy")
     f1 = f1_scores(conf, g).select(*g, "f1_macro")
-    auc = roc_auc(scored, g, positive).select(*g, "roc_auc")
+    auc = roc_auc(scored, g, positive, weight).select(*g, "roc_auc")
     return acc.join(f1, g).join(auc, g, "left").select(*g, "n_rows", "accuracy", "f1_macro", "roc_auc")

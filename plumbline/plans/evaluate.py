@@ -120,18 +120,16 @@ def evaluation_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
 def evaluated_tables(spark: SparkSession, scored: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
     """Write the per-group metrics and classification reports once and read them back.
 
-    The scored rows feed three aggregates (confusion counts, score counts, reports); they are
-    cached for the duration so the label join runs once. Reports are then built from the
-    small written tables.
+    The scored rows are read once, into counts per (group, label, prediction, score), which
+    are written; every metric is a sum over those cells, and reports are built from the small
+    written tables. Nothing the size of the scored rows is cached.
     """
-    scored = scored.cache()
-    try:
-        M.evaluation(scored, GROUPS).write.parquet(f"{root}/metrics")
-        M.classification_report(M.confusion_matrix(scored, GROUPS), GROUPS).write.parquet(
-            f"{root}/class_report"
-        )
-    finally:
-        scored.unpersist()
+    M.scored_cells(scored, GROUPS).write.parquet(f"{root}/cells")
+    cells = spark.read.parquet(f"{root}/cells")
+    M.evaluation(cells, GROUPS, weight="n").write.parquet(f"{root}/metrics")
+    M.classification_report(M.confusion_matrix(cells, GROUPS, weight="n"), GROUPS).write.parquet(
+        f"{root}/class_report"
+    )
     return spark.read.parquet(f"{root}/metrics"), spark.read.parquet(f"{root}/class_report")
 
 
