@@ -165,3 +165,30 @@ def select_model_features(spark: SparkSession, tables_dir: str) -> DataFrame:
         rows += [(s.model_name, i, c, c in enc_cols) for i, c in enumerate(s.feature_columns, start=1)]
     return spark.createDataFrame(rows, "model_name string, position int, column_name string, present boolean")
 
+
+
+def reloaded_model_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check that every saved model, reloaded, gives exactly one usable prediction per test row."""
+    enc, specs, paths = _trained(spark, tables_dir)
+    test = _test_rows(spark, enc)
+    n_test = test.count()
+    scored = None
+    for s in specs:
+        part = score_saved(spark, s, paths[s.model_name], test).select(F.lit(s.model_name).alias("model_name"), "*")
+        scored = part if scored is None else scored.unionByName(part)
+    out = scored.groupBy("model_name").agg(
+        F.count(F.lit(1)).alias("n_predictions"),
+        F.count_distinct("record_id").alias("n_records"),
+        F.count_if(F.col("predicted").isNull()).alias("n_null_predicted"),
+        F.count_if(F.col("score").isNull()).alias("n_null_score"),
+    )
+    return out.select(
+        "model_name",
+        F.lit(n_test).cast("bigint").alias("n_test_rows"),
+        *[F.col(c).cast("bigint") for c in ["n_predictions", "n_records", "n_null_predicted", "n_null_score"]],
+        (
+            (F.col("n_predictions") == F.lit(n_test))
+            & (F.col("n_records") == F.lit(n_test))
+            & (F.col("n_null_predicted") == 0)
+        ).alias("ok"),
+    )

@@ -111,3 +111,9 @@ def test_bounded_label_join_matches_unbounded_when_bounds_cover_the_data(spark,
     b = spark.read.parquet(str(tmp_path / "b"))
     assert a.count() == b.count() > 0
     assert a.exceptAll(b).count() == 0
+
+
+def test_reloaded_models_give_one_prediction_per_test_row(spark, sf_small):
+    rows = models.reloaded_model_integrity(spark, sf_small).collect()
+    assert len(rows) == 4
+    assert all(r.ok and r.n_predictions == r.n_test_rows and r.n_null_predicted == 0 for r in rows)
