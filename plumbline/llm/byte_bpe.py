@@ -13,6 +13,7 @@ import base64
 import heapq
 import os
 from collections.abc import Iterator
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,14 +33,14 @@ SPLIT = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_W}\
 _PARTS = regex.compile(rf"[{_W}]*[^{_W}]+|[{_W}]+")
 _DOUBLE_SPACE = regex.compile(rf"[{_W}][{_W}]")
 #: Encoded parts that a worker remembers; it starts afresh beyond that.
-KNOWN_PARTS = 400_000
+KNOWN_PARTS = 600_000
 #: Longer words are merged one by one with a heap: the recursive query keeps each of its rounds.
 LONG_WORD_BYTES = 200
 SLICE_BYTES = 4_000_000
 
 CONTRACT_SQL = """
 WITH RECURSIVE contracted(word, ids, round) AS (
-    SELECT word, list(id ORDER BY pos), 0 FROM letters GROUP BY word
+    SELECT word, ids, 0 FROM letters
   UNION ALL
     SELECT c.word, c.ids[:b.at - 1] || [b.merged] || c.ids[b.at + 2:], c.round + 1
     FROM contracted c JOIN (
@@ -99,11 +100,9 @@ class Codec:
             out[i] = self._merge_long(words[i])
         if not short:
             return out
-        sizes = np.array([len(words[i]) for i in short])
-        data = np.frombuffer(b"".join(words[i] for i in short), np.uint8)
-        word = np.repeat(np.arange(len(short)), sizes)
-        pos = np.arange(len(data)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        self._table("letters", word=pa.array(word.astype(np.int32)), pos=pa.array(pos.astype(np.int32)), id=pa.array(self.letter[data]))
+        offsets = np.cumsum([0, *(len(words[i]) for i in short)], dtype=np.int32)
+        letters = pa.array(self.letter[np.frombuffer(b"".join(words[i] for i in short), np.uint8)])
+        self._table("letters", word=pa.array(range(len(short)), pa.int32()), ids=pa.ListArray.from_arrays(pa.array(offsets), letters))
         found = self.db.execute(CONTRACT_SQL).fetchnumpy()
         order = np.argsort(found["word"], kind="stable")
         ids = np.asarray(found["id"], np.int32)[order].tobytes()
@@ -143,11 +142,17 @@ class Codec:
         if len(self.known) > KNOWN_PARTS:
             self.known.clear()
             self.words.clear()
-        new = {p: SPLIT.findall(p) for p in set().union(*parts).difference(self.known)}
-        words = list(set().union(*new.values()).difference(self.words))
+        flat = list(chain.from_iterable(parts))
+        found = list(map(self.known.get, flat))
+        unknown = [i for i, ids in enumerate(found) if ids is None]
+        new = {flat[i]: SPLIT.findall(flat[i]) for i in unknown}
+        words = list({w for ws in new.values() for w in ws if w not in self.words})
         self.words.update(zip(words, self._merge_words([w.encode() for w in words])))
         self.known.update((p, b"".join(map(self.words.__getitem__, ws))) for p, ws in new.items())
-        return [b"".join(map(self.known.__getitem__, p)) for p in parts]
+        for i in unknown:
+            found[i] = self.known[flat[i]]
+        ends = list(accumulate(map(len, parts)))
+        return [b"".join(found[a:b]) for a, b in zip([0, *ends], ends)]
 
     def decode(self, ids: pa.Array) -> list[bytes]:
         """The bytes that lists of token ids stand for."""
