@@ -168,6 +168,7 @@ def mark_near_copies(docs: DataFrame, width: int = SHINGLE_WORDS, similarity: in
     edges = tables.written(_star_edges(representatives), "candidate-edges")
     joined = components(_confirmed(edges, docs, width, similarity)).withColumnRenamed("doc_id", "class_id")
     named = classes.join(joined, "class_id", "left").select(*same_set, F.coalesce("component_id", "class_id").alias("component_id"))
+    named = tables.written(named, "components")  # a plain join with it can split a set that very many documents have
     return (
         described.select("doc_id", *same_set).join(named, same_set, "left")
         .withColumn("component_id", F.when(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0), F.col("component_id")).otherwise(F.col("doc_id")))
