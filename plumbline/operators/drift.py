@@ -16,19 +16,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plumbline.operators.profile import percentiles
+
 DECILES = [i / 10 for i in range(1, 10)]
 FLOOR_SHARE = 0.0001
 
 
 def decile_edges(reference: DataFrame, columns: Sequence[str]) -> dict[str, list[float]]:
     """Distinct interpolated deciles of each column over the reference rows."""
-    probs = F.array(*[F.lit(p) for p in DECILES])
-    row = reference.agg(*[F.percentile(F.col(c).cast("double"), probs).alias(c) for c in columns]).first()
-    out = {}
-    for c in columns:
-        qs = row[c] or []
-        out[c] = sorted({float(q) for q in qs if q is not None})
-    return out
+    found = {r["column_name"]: r["q"] for r in percentiles(reference, columns, DECILES).collect()}
+    return {c: sorted(set(found.get(c, []))) for c in columns}
 
 
 def bin_index(c: Column, edges: list[float]) -> Column:

@@ -146,16 +146,18 @@ def classification_report(confusion: DataFrame, groups: Sequence[str]) -> DataFr
 
 # ----------------------------------------------------------------------------- ROC AUC
 
-# Scores are cut into ordered ranges by asinh(score) * 4096, which is monotone for any
-# double (probabilities and unbounded margins alike). Ranges keep the exact AUC parallel.
-_RANGE_SCALE = 4096.0
-_RANGE_CLAMP = 1.0e9
+# Distinct scores are cut into up to this many ranges of about equal count.
+_RANGES = 1024
 
 
-def _score_range(score):
-    v = F.asinh(score) * F.lit(_RANGE_SCALE)
-    v = F.least(F.greatest(v, F.lit(-_RANGE_CLAMP)), F.lit(_RANGE_CLAMP))
-    return F.when(F.isnan(score), F.lit(2_000_000_000)).otherwise(F.floor(v)).cast("long")
+def _place(edges, score):
+    """How many of the ascending ``edges`` (one less than _RANGES) lie below a score, by binary search."""
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range((_RANGES - 1).bit_length()))])
+
+    def halve(below, step):
+        return F.when(F.try_element_at(edges, below + step) < score, below + step).otherwise(below)
+
+    return F.aggregate(steps, F.lit(0), halve)
 
 
 def score_counts(
@@ -178,11 +180,15 @@ def roc_auc(
 
     AUC = sum over distinct scores of pos(s) * (neg below s + neg(s) / 2) / (P * N). The
     running 'negatives below' is split in two levels so no group sorts in one task: a running
-    sum over score ranges (a table of at most a few thousand rows per group), plus a running
-    sum inside each range, whose window is partitioned by (group, range).
+    sum over score ranges, plus a running sum inside each range, whose window is partitioned by
+    (group, range). Ranges are cut at approximate quantiles of the distinct scores, so scores of
+    any size, and scores that cluster, spread over them.
     """
     g = list(groups)
-    per_score = score_counts(scored, g, positive, weight).withColumn("_range", _score_range(F.col("score")))
+    per_score = score_counts(scored, g, positive, weight)
+    shares = F.array(*[F.lit(i / _RANGES) for i in range(1, _RANGES)])
+    edges = per_score.agg(F.percentile_approx("score", shares, 10 * _RANGES).alias("e")).first()["e"] or []
+    per_score = per_score.withColumn("_range", _place(F.lit(edges).cast("array<double>"), F.col("score")))
     per_range = per_score.groupBy(*g, "_range").agg(F.sum("q").alias("_rq"))
     w_range = Window.partitionBy(*g).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     per_range = per_range.withColumn("_q_before", F.coalesce(F.sum("_rq").over(w_range), F.lit(0)))

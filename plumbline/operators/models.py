@@ -47,10 +47,12 @@ def load_catalog(catalog: DataFrame, active_only: bool = True) -> list[ModelSpec
     return sorted(specs, key=lambda s: s.model_name)
 
 
-def check_columns(spec: ModelSpec, columns: Sequence[str]) -> None:
-    missing = [c for c in spec.feature_columns if c not in columns]
-    if missing:
-        raise MissingColumnsError(f"model {spec.model_name!r} needs missing columns: {', '.join(missing)}")
+def check_columns(specs: ModelSpec | Sequence[ModelSpec], columns: Sequence[str]) -> None:
+    """Fail with the missing columns of every model that lacks any."""
+    specs = [specs] if isinstance(specs, ModelSpec) else specs
+    missing = {s.model_name: [c for c in s.feature_columns if c not in columns] for s in specs}
+    if any(missing.values()):
+        raise MissingColumnsError("; ".join(f"model {m!r} needs missing columns: {', '.join(c)}" for m, c in missing.items() if c))
 
 
 def estimator_for(spec: ModelSpec, n_train: int):

@@ -159,9 +159,10 @@ def score_unlabelled_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def select_model_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each active model's encoded input columns in catalog order; fails naming missing ones."""
     enc_cols = features.read_encoded(spark, features.encoded_tables(spark, tables_dir).encoded_path).columns
+    specs = _catalog(spark, tables_dir)
+    ML.check_columns(specs, enc_cols)
     rows = []
-    for s in _catalog(spark, tables_dir):
-        ML.check_columns(s, enc_cols)
+    for s in specs:
         rows += [(s.model_name, i, c, c in enc_cols) for i, c in enumerate(s.feature_columns, start=1)]
     return spark.createDataFrame(rows, "model_name string, position int, column_name string, present boolean")
 

@@ -265,7 +265,7 @@ FROM census_labels GROUP BY income"""
 
 def unwrap_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label rows with list-valued labels unwrapped to their first element; text unchanged."""
-    lab = tables.labels(spark, tables_dir)
+    lab = spark.read.parquet(tables.table_path(tables_dir, "census_labels"))  # the label's own type counts here
     dtype = lab.schema[LABEL].dataType
     return lab.select("record_id", fx.unwrap_label(LABEL, dtype).alias(LABEL), "labelled_at")
 

@@ -49,7 +49,7 @@ _WITH_INCOME_SQL = """r AS (
 
 def numeric_column_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Numeric feature columns of the record table (identifiers and timestamps excluded)."""
-    cols = P.numeric_columns(tables.records(spark, tables_dir).schema, exclude=RECORD_KEYS)
+    cols = P.numeric_columns(tables.file_schema(spark, tables_dir, "census_records"), exclude=RECORD_KEYS)
     return spark.createDataFrame(cols, "column_name string, position int, data_type string")
 
 
@@ -63,7 +63,7 @@ WHERE table_name = 'census_records'
 
 def check_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each contract column's presence and type compatibility."""
-    return K.check_columns(spark, tables.records(spark, tables_dir).schema, _rules(spark, tables_dir))
+    return K.check_columns(spark, tables.file_schema(spark, tables_dir, "census_records"), _rules(spark, tables_dir))
 
 
 def table_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -503,10 +503,12 @@ REPORT_SCHEMA = T.StructType(
 
 
 def validation_report(
-    spark: SparkSession, records: DataFrame, labels: DataFrame, contract: DataFrame
+    spark: SparkSession, records: DataFrame, labels: DataFrame, contract: DataFrame, found: T.StructType | None = None
 ) -> DataFrame:
     """Contract verdict, null percentages, first outliers and duplicates in one row.
 
+    ``found`` is the schema of the records' files, if ``records`` was read with another one.
+
     Each part is a small aggregate; only those aggregates reach the driver, and a failing
     step records its error while keeping the parts already computed.
     """
@@ -522,7 +524,8 @@ def validation_report(
     }
     try:
         rules = K.load_rules(contract)
-        cols_ok = all(r["type_ok"] for r in K.check_columns(spark, records.schema, rules).collect())
+        cols_ok = all(r["type_ok"] for r in K.check_columns(spark, found or records.schema, rules).collect())
+        report["schema_valid"] = None if cols_ok else False
         rows = records_with_income(records, labels)
         profiled = FEATURES + [LABEL]
         # One pass: row count, rows failing a rule, and null cells per column.
@@ -578,7 +581,7 @@ def validate_raw_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
         row["n_features"] = len(FEATURES)
         row["report_time"] = _dt.datetime.now(_dt.timezone.utc)
         return spark.createDataFrame([tuple(row[f.name] for f in REPORT_SCHEMA.fields)], REPORT_SCHEMA)
-    report = validation_report(spark, records, labels, contract)
+    report = validation_report(spark, records, labels, contract, tables.file_schema(spark, tables_dir, "census_records"))
     write_report_json(report, f"{run_dir(spark, 'validate_raw_tables', tables_dir)}/validation_report")
     return report
 

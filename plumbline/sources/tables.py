@@ -1,8 +1,8 @@
 """Reading the workload's tables with their declared schemas.
 
 Every table is one Parquet dataset named ``<table>.parquet`` inside a caller-given folder.
-Reading with the declared schema (instead of inferring it) makes a drifted file fail loudly at
-scan time and lets the Parquet reader prune columns and push filters.
+Reading with the declared schema makes a column of another type fail at scan time. A column that
+a file lacks reads as nulls, so checks of the columns themselves use ``file_schema``.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from plumbline.schema import TABLE_SCHEMAS
 
@@ -27,6 +28,23 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
+def file_schema(spark: SparkSession, tables_dir: str, name: str) -> T.StructType:
+    """The schema that the table's files have, whatever is declared."""
+    return spark.read.parquet(table_path(tables_dir, name)).schema
+
+
+def require_columns(spark: SparkSession, tables_dir: str, name: str) -> None:
+    """Fail with the names of all declared columns that the table's files lack."""
+    missing = [c for c in TABLE_SCHEMAS[name].fieldNames() if c not in file_schema(spark, tables_dir, name).names]
+    if missing:
+        raise ValueError(f"{name} lacks the columns {', '.join(missing)}")
+
+
+def table_files(tables_dir: str, name: str) -> str:
+    """A table as a source of a stream: a pattern, since a path must not be a single file there."""
+    return table_path(tables_dir, name).removesuffix("parquet") + "[p]arquet"
+
+
 def records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "census_records")
 

@@ -10,10 +10,8 @@ and state in a checkpoint folder, and writes to an exactly-once sink:
 * ``quality_counts`` and ``prediction_monitor``: running aggregates whose full result table
   (one row per day, or per model and hour) replaces the sink table after each micro-batch.
 
-No job drops data by age unless asked: the label join takes optional bounds on how early or
-late a label may arrive, which turn on watermarks and let its state be dropped. Otherwise
-de-duplication and join state grow with the number of distinct keys; on a cluster use the
-RocksDB state store provider
+No job drops data by age. De-duplication and join state therefore grow with the number of
+distinct keys; on a cluster use the RocksDB state store provider
 (``spark.sql.streaming.stateStore.providerClass``), which keeps state on local disk and in
 checkpoints instead of executor memory.
 
@@ -80,37 +78,17 @@ def ingest_records(
 # ----------------------------------------------------------------------------- labels
 
 
-def attach_labels_stream(
-    records: DataFrame,
-    labels: DataFrame,
-    label_lead: str | None = None,
-    label_delay: str | None = None,
-) -> DataFrame:
+def attach_labels_stream(records: DataFrame, labels: DataFrame) -> DataFrame:
     """Inner stream-stream join on record_id; both sides de-duplicated first.
 
-    Without bounds every record and label is kept in state until its partner arrives, which
-    is exact whatever the arrival order. Given ``label_lead`` and ``label_delay`` (interval
-    text such as ``'30 days'``) for how long a label may arrive before and after its record,
-    both sides get event-time watermarks, the join a matching time range, and state older
-    than the bounds is dropped; rows arriving later than the bounds are then not matched.
+    Every record and label is kept in state until its partner arrives, so each match is emitted
+    once whatever the order and however late a label is.
     """
-    rec = records.select("record_id", "collected_at", "ingested_at")
+    rec = records.select("record_id", "collected_at", "ingested_at").dropDuplicates(["record_id"])
     lab = labels.select(
         F.col("record_id").alias("label_record_id"), "labelled_at", fx.normalize_label("income").alias("income")
-    )
-    if label_lead is None or label_delay is None:
-        rec = rec.dropDuplicates(["record_id"])
-        lab = lab.dropDuplicates(["label_record_id"])
-        cond = rec["record_id"] == lab["label_record_id"]
-    else:
-        rec = rec.withWatermark("ingested_at", label_lead).dropDuplicatesWithinWatermark(["record_id"])
-        lab = lab.withWatermark("labelled_at", label_delay).dropDuplicatesWithinWatermark(["label_record_id"])
-        cond = (
-            (rec["record_id"] == lab["label_record_id"])
-            & (lab["labelled_at"] >= rec["ingested_at"] - F.expr(f"INTERVAL {label_lead}"))
-            & (lab["labelled_at"] <= rec["ingested_at"] + F.expr(f"INTERVAL {label_delay}"))
-        )
-    joined = rec.join(lab, cond, "inner")
+    ).dropDuplicates(["label_record_id"])
+    joined = rec.join(lab, rec["record_id"] == lab["label_record_id"], "inner")
     return joined.select("record_id", "collected_at", "ingested_at", "labelled_at", "income")
 
 
@@ -121,14 +99,10 @@ def attach_labels(
     sink: str,
     checkpoint: str,
     files_per_batch: int | None = None,
-    label_lead: str | None = None,
-    label_delay: str | None = None,
 ) -> StreamingQuery:
     stream = attach_labels_stream(
         read_stream(spark, records_landing, RECORDS_SCHEMA, files_per_batch),
         read_stream(spark, labels_landing, LABELS_SCHEMA, files_per_batch),
-        label_lead,
-        label_delay,
     )
     writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", sink)
     return _run(spark, writer.outputMode("append"))

@@ -60,7 +60,7 @@ _LIBRARY_DIGEST = _library_digest()
 
 
 def files_fingerprint(spark: SparkSession, path: str) -> str:
-    """File count, total size, newest modification time and a path checksum of a dataset.
+    """File count, total size and a checksum of every file's path, size and modification time.
 
     Computed by Spark over the file listing (no file content is read), in one aggregate.
     """
@@ -68,10 +68,9 @@ def files_fingerprint(spark: SparkSession, path: str) -> str:
     row = listing.agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("length").alias("bytes"),
-        F.max("modificationTime").alias("mtime"),
-        F.bit_xor(F.xxhash64("path")).alias("paths"),
+        F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("files"),
     ).first()
-    return f"{row['n']}:{row['bytes']}:{row['mtime']}:{row['paths']}"
+    return f"{row['n']}:{row['bytes']}:{row['files']}"
 
 
 def fingerprint(*parts: str) -> str:
@@ -86,20 +85,21 @@ def reuse_or_run(spark: SparkSession, job_root: str, key: str, run: Callable[[st
     """The output folder of a finished run of a job for ``key``, running it if there is none.
 
     ``run`` receives a fresh folder and writes its outputs there. Once it has finished, a
-    marker named after the key records the folder; nothing is ever written over.
+    marker named after the key records the folder; nothing is ever written over. A folder that is
+    gone counts as not finished.
     """
     marker = f"{job_root}/_done/{key}"
     try:
-        found = spark.read.text(marker).first()
-        if found is not None:
-            return found.value
+        recorded = [r.value for r in spark.read.text(marker).collect()]
     except AnalysisException:
-        pass
+        recorded = []
+    for folder in recorded:
+        try:
+            spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+            return folder
+        except AnalysisException:
+            continue
     out = f"{job_root}/run-{uuid.uuid4().hex[:12]}"
     run(out)
-    try:
-        spark.createDataFrame([(out,)], "value string").coalesce(1).write.text(marker)
-    except AnalysisException:
-        # Another run finished the same key first; its outputs are equivalent.
-        return spark.read.text(marker).first().value
+    spark.createDataFrame([(out,)], "value string").coalesce(1).write.mode("append").text(marker)
     return out

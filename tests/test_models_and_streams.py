@@ -14,6 +14,39 @@ def _quality(spark, scored, tables_dir):
     return M.evaluation(rows, ["g"]).first(), labels.filter("true").count()
 
 
+def arrival_waves(df, time_col):
+    """The rows cut at the middle of their arrival period, earlier half first."""
+    lo, hi = df.agg(F.min(F.unix_micros(time_col)), F.max(F.unix_micros(time_col))).first()
+    cut = F.timestamp_micros(F.lit((lo + hi) // 2))
+    return [df.filter(F.col(time_col) < cut), df.filter(F.col(time_col) >= cut)]
+
+
+def land(wave, folder, time_col):
+    wave.repartitionByRange(4, time_col).write.mode("append").parquet(folder)
+
+
+def test_label_join_and_monitors_survive_a_restart(spark, sf_small, tmp_path):
+    from plumbline.operators import contracts as K
+    from plumbline.sources import tables
+    from plumbline.streaming import jobs as S
+
+    rec, lab, pred = (tables.read_table(spark, sf_small, t) for t in ("census_records", "census_labels", "model_predictions"))
+    path = lambda name: str(tmp_path / name)
+    rules = K.load_rules(tables.feature_contract(spark, sf_small))
+    waves = zip(arrival_waves(rec, "ingested_at"), arrival_waves(lab, "labelled_at"), arrival_waves(pred, "scored_at"))
+    for r, l, p in waves:
+        land(r, path("r"), "ingested_at")
+        land(l, path("l"), "labelled_at")
+        land(p, path("p"), "scored_at")
+        S.attach_labels(spark, path("r"), path("l"), path("joined"), path("c1"))
+        S.quality_counts(spark, path("r"), rules, path("counts"), path("c2"))
+        S.prediction_monitor(spark, path("p"), path("monitor"), path("c3"))
+    joined = spark.read.parquet(path("joined"))
+    assert joined.count() == rec.select("record_id").distinct().join(lab.select("record_id").distinct(), "record_id").count()
+    assert spark.read.parquet(path("counts")).agg(F.sum("n_rows")).first()[0] == rec.count()
+    assert spark.read.parquet(path("monitor")).agg(F.sum("n_rows")).first()[0] == pred.distinct().count()
+
+
 def test_models_meet_quality_floors(spark, sf_mid):
     ev = {r.model_name: r for r in models.evaluate_trained_models(spark, sf_mid).collect()}
     split = prepare.split_table(spark, sf_mid).filter(F.col("split") == "test")
@@ -56,12 +89,12 @@ def test_stream_restart_continues_without_duplicates(spark, sf_small, tmp_path):
 
     raw = spark.read.parquet(f"{sf_small}/census_records.parquet")
     landing, sink, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
-    waves = streams.arrival_waves(raw, "ingested_at")
-    streams.land(waves[0], landing, "ingested_at")
+    waves = arrival_waves(raw, "ingested_at")
+    land(waves[0], landing, "ingested_at")
     S.ingest_records(spark, landing, sink, ckpt, 1)
     # The same first wave delivered again, then the second wave.
-    streams.land(waves[0], landing, "ingested_at")
-    streams.land(waves[1], landing, "ingested_at")
+    land(waves[0], landing, "ingested_at")
+    land(waves[1], landing, "ingested_at")
     S.ingest_records(spark, landing, sink, ckpt, 1)
     out = spark.read.parquet(sink)
     assert out.count() == out.select("record_id").distinct().count() == raw.select("record_id").distinct().count()
@@ -97,22 +130,6 @@ def test_ingest_fails_without_writing_when_an_input_is_missing(spark, tmp_path):
     assert not os.path.exists(target.removeprefix("file:"))
 
 
-def test_bounded_label_join_matches_unbounded_when_bounds_cover_the_data(spark, sf_small, tmp_path):
-    from plumbline.streaming import jobs as S
-
-    rec = spark.read.parquet(f"{sf_small}/census_records.parquet")
-    lab = spark.read.parquet(f"{sf_small}/census_labels.parquet")
-    rec_in, lab_in = str(tmp_path / "r"), str(tmp_path / "l")
-    streams.land(rec, rec_in, "ingested_at")
-    streams.land(lab, lab_in, "labelled_at")
-    S.attach_labels(spark, rec_in, lab_in, str(tmp_path / "a"), str(tmp_path / "ca"))
-    S.attach_labels(spark, rec_in, lab_in, str(tmp_path / "b"), str(tmp_path / "cb"), None, "1000 days", "1000 days")
-    a = spark.read.parquet(str(tmp_path / "a"))
-    b = spark.read.parquet(str(tmp_path / "b"))
-    assert a.count() == b.count() > 0
-    assert a.exceptAll(b).count() == 0
-
-
 def test_reloaded_models_give_one_prediction_per_test_row(spark, sf_small):
     rows = models.reloaded_model_integrity(spark, sf_small).collect()
     assert len(rows) == 4
