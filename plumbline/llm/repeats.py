@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.llm import tables
-from plumbline.llm.words import WORD_BASE, Prefix, Words, slices, split, texts_of
+from plumbline.llm.words import WORD_BASE, Prefix, Words, distinct, slices, split, texts_of
 
 #: Shortest repeated passage that is removed, in words.
 PASSAGE_WORDS = 35
@@ -68,7 +68,7 @@ def _anchors(docs: DataFrame, length: int) -> DataFrame:
             texts, keys = texts_of(batch.column(1)), np.asarray(batch.column(0))
             for a, b in slices(texts):
                 p = Passages(texts[a:b], length)
-                at = np.unique(p.anchor)
+                at = distinct(p.anchor)
                 low, high = p.around(at)
                 doc = p.words.doc[at]
                 yield pa.RecordBatch.from_pydict({

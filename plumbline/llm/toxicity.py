@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.llm import tables
-from plumbline.llm.words import slices, split, texts_of
+from plumbline.llm.words import distinct, slices, split, texts_of
 
 THRESHOLD = 0.3
 #: Bound of the labelled sample that the machine is fitted on, for each of the two labels.
@@ -52,7 +52,7 @@ def term_buckets(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     doc = np.concatenate([w.doc] * len(keys)).astype(np.int64) * BUCKETS
     pairs, times = np.unique(doc + (np.concatenate(keys) % np.uint64(BUCKETS)).astype(np.int64), return_counts=True)
     again = [pairs[times >= n] // BUCKETS * BUCKETS + (pairs[times >= n] * 40_503 + n * 7_919) % BUCKETS for n in REPEATS]
-    pairs = np.unique(np.concatenate([pairs, *again]))
+    pairs = distinct(np.concatenate([pairs, *again]))
     return pairs // BUCKETS, pairs % BUCKETS
 
 
@@ -154,17 +154,22 @@ def score(docs: DataFrame, machine: Machine, threshold: float = THRESHOLD) -> Da
     Repeated rows score alike; an empty table gives no rows. Columns named like the added ones
     are replaced, all others stay.
     """
+    scored = _with_score(docs.drop("score", "predicted"), machine, "score")
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def _with_score(docs: DataFrame, machine: Machine, name: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(machine)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = texts_of(batch.column("text"))
-            scores = [shared.value.score(texts[a:b]) for a, b in slices(texts)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(scores) if scores else [], pa.float64())], [*batch.schema.names, "score"])
+            for a, b in slices(texts):
+                part = batch.slice(a, b - a)
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(shared.value.score(texts[a:b]), pa.float64())], [*part.schema.names, name])
 
-    docs = docs.drop("score", "predicted")
     columns = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(run, columns + ", score double").withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+    return docs.mapInArrow(run, f"{columns}, `{name}` double")
 
 
 def held_out(doc_id: str | Column = "doc_id") -> Column:
@@ -181,5 +186,5 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The documents that the machine doesn't reject, columns unchanged."""
-    kept = score(docs.select(F.struct("*").alias("_row"), "text"), train(docs, labels), threshold)
-    return kept.filter("predicted = 0").select("_row.*")
+    scored = _with_score(docs, train(docs, labels), "_toxicity")
+    return scored.filter(F.col("_toxicity") < threshold).drop("_toxicity")

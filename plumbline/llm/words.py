@@ -17,7 +17,7 @@ import pyarrow as pa
 BYTE_BASE = 0x9E3779B97F4A7C15
 WORD_BASE = 0xD6E8FEB86659FD93
 #: Bytes of text laid out at a time; a longer text forms a slice of its own.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _powers: dict[int, np.ndarray] = {}
@@ -45,6 +45,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def distinct(x: np.ndarray) -> np.ndarray:
+    """The sorted distinct values; on whole numbers sorting beats the hash table of np.unique."""
+    x = np.sort(x)
+    new = np.ones(len(x), bool)
+    new[1:] = x[1:] != x[:-1]
+    return x[new]
+
+
 class Prefix:
     """Hashes of any slices of a sequence from one prefix sum."""
 
