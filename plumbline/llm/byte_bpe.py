@@ -36,7 +36,7 @@ _DOUBLE_SPACE = regex.compile(rf"[{_W}][{_W}]")
 KNOWN_PARTS = 600_000
 #: Longer words are merged one by one with a heap: the recursive query keeps each of its rounds.
 LONG_WORD_BYTES = 200
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_500_000
 
 CONTRACT_SQL = """
 WITH RECURSIVE contracted(word, ids, round) AS (
