@@ -1,6 +1,7 @@
 """Column expressions built only from Spark's JVM functions (no Python UDFs)."""
 
 from plumbline.functions.expressions import (
+    category_key,
     is_usable_label,
     normalize_label,
     null_if_sentinel,
@@ -12,6 +13,7 @@ from plumbline.functions.expressions import (
 )
 
 __all__ = [
+    "category_key",
     "is_usable_label",
     "normalize_label",
     "null_if_sentinel",

@@ -40,6 +40,13 @@ def null_if_sentinel(c: Column | str) -> Column:
     return F.when(c == F.lit(SENTINEL), F.lit(None).cast(T.StringType())).otherwise(c)
 
 
+def category_key(c: Column | str) -> Column:
+    """A category without outer white space and in lower case; null for an empty one or '?'."""
+    c = F.col(c) if isinstance(c, str) else c
+    key = F.lower(F.regexp_replace(c, _EDGE_WS, ""))
+    return F.when(~key.isin("", SENTINEL), key)
+
+
 def unwrap_label(c: Column | str, data_type: T.DataType) -> Column:
     """First element of a list-valued label (null for an empty or null list); text unchanged."""
     c = F.col(c) if isinstance(c, str) else c

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from plumbline.functions import category_key
 from plumbline.operators import metrics as M
-from plumbline.plans.sql import normalized
+from plumbline.plans.sql import category_sql, normalized
 from plumbline.sources import tables
 from plumbline.sources.reports import write_metric_documents
 from plumbline.workspace import run_dir
@@ -284,3 +285,58 @@ SELECT run_id, model_name, enumerator_id, CAST(count(*) AS BIGINT) AS n_rows,
        count_if(predicted = '>50K') / count(*) AS predicted_positive_share,
        count_if(label = '>50K') / count(*) AS label_positive_share
 FROM s JOIN o USING (record_id) GROUP BY ALL"""
+
+
+def audit_group_fairness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Selection and error rates of each model by sex and by race, to find groups it treats worse.
+
+    Spellings of a group that differ in case or outer white space count as one; unknown values are
+    a group of their own. Rows are counted once per combination of both attributes, and only those
+    few counts are then summed per attribute. ``impact_ratio`` compares a group's share of
+    positive predictions with that of the group selected most.
+    """
+    people = tables.records(spark, tables_dir).select(
+        "record_id", category_key("sex").alias("sex"), category_key("race").alias("race")
+    ).distinct()
+    positive, selected = F.col("label") == ">50K", F.col("predicted") == ">50K"
+    cells = scored_rows(spark, tables_dir).join(people, "record_id").groupBy(*GROUPS, "sex", "race").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(positive).alias("positive"),
+        F.count_if(selected).alias("selected"),
+        F.count_if(positive & selected).alias("hits"),
+    )
+    counts = ["n", "positive", "selected", "hits"]
+    attributes = F.array(*[F.struct(F.lit(a).alias("attribute"), F.col(a).alias("category")) for a in ("sex", "race")])
+    groups = cells.select(*GROUPS, *counts, F.inline(attributes)).groupBy(*GROUPS, "attribute", "category").agg(
+        *[F.sum(c).alias(c) for c in counts]
+    )
+    rates = groups.select(
+        *GROUPS,
+        "attribute",
+        "category",
+        F.col("n").alias("n_rows"),
+        (F.col("positive") / F.col("n")).alias("positive_share"),
+        (F.col("selected") / F.col("n")).alias("selected_share"),
+        F.try_divide("hits", "positive").alias("true_positive_rate"),
+        F.try_divide(F.col("selected") - F.col("hits"), F.col("n") - F.col("positive")).alias("false_positive_rate"),
+    )
+    most = F.max("selected_share").over(Window.partitionBy(*GROUPS, "attribute"))
+    return rates.withColumn("impact_ratio", F.try_divide(F.col("selected_share"), most))
+
+
+AUDIT_GROUP_FAIRNESS_SQL = f"""
+WITH {_SCORED_SQL},
+  people AS (SELECT DISTINCT record_id, {category_sql('sex')} AS sex, {category_sql('race')} AS race
+             FROM census_records),
+  j AS (SELECT run_id, model_name, sex, race, label = '>50K' AS pos, predicted = '>50K' AS sel
+        FROM s JOIN people USING (record_id)),
+  long AS (SELECT run_id, model_name, 'sex' AS attribute, sex AS category, pos, sel FROM j
+           UNION ALL SELECT run_id, model_name, 'race', race, pos, sel FROM j),
+  g AS (SELECT run_id, model_name, attribute, category, CAST(count(*) AS BIGINT) AS n_rows,
+               count_if(pos) / count(*) AS positive_share, count_if(sel) / count(*) AS selected_share,
+               count_if(sel AND pos) / nullif(count_if(pos), 0) AS true_positive_rate,
+               count_if(sel AND NOT pos) / nullif(count_if(NOT pos), 0) AS false_positive_rate
+        FROM long GROUP BY ALL)
+SELECT *, selected_share / nullif(max(selected_share) OVER (PARTITION BY run_id, model_name, attribute), 0)
+            AS impact_ratio
+FROM g"""

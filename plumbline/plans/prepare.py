@@ -173,9 +173,7 @@ WHERE rn = 1"""
 
 def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean labelled rows with an exact 80/20 stratified split (seed 42)."""
-    return split_rows(tables.records(spark, tables_dir), tables.labels(spark, tables_dir)).select(
-        "record_id", LABEL, "split"
-    )
+    return split_table(spark, tables_dir).select("record_id", LABEL, "split")
 
 
 STRATIFIED_SPLIT_SQL = f"WITH {SPLIT_CTES} SELECT record_id, income, split FROM splitted"

@@ -12,6 +12,11 @@ def normalized(expr: str) -> str:
     return f"regexp_replace(replace({expr}, '.', ''), '^{WS_CLASS}+|{WS_CLASS}+$', '', 'g')"
 
 
+def category_sql(expr: str) -> str:
+    stripped = f"regexp_replace({expr}, '^{WS_CLASS}+|{WS_CLASS}+$', '', 'g')"
+    return f"nullif(nullif(lower({stripped}), ''), '?')"
+
+
 FEATURE_LIST = (
     "age, workclass, fnlwgt, education, education_num, marital_status, occupation, relationship, "
     "race, sex, capital_gain, capital_loss, hours_per_week, native_country"

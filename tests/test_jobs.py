@@ -51,8 +51,9 @@ def test_binned_auc_within_bound(spark, sf_mid):
 def test_split_is_disjoint_complete_and_repeatable(spark, sf_small):
     out = prepare.split_integrity(spark, sf_small).first()
     assert out.ok and out.n_expected > 0
-    a = prepare.stratified_split(spark, sf_small).collect()
-    b = prepare.stratified_split(spark, sf_small).collect()
+    tables = spark.read.parquet(f"{sf_small}/census_records.parquet"), spark.read.parquet(f"{sf_small}/census_labels.parquet")
+    a = prepare.split_rows(*tables).select("record_id", "income", "split").collect()
+    b = prepare.split_rows(*tables).select("record_id", "income", "split").collect()
     assert sorted(a) == sorted(b)
 
 
