@@ -73,6 +73,7 @@ class FittedTransform:
     prior: float
     lookups: DataFrame  # param ('code' | 'target_rate'), column_name, category, value
     lookup_rows: int = field(default=0)
+    counts: DataFrame | None = None  # category counts that the lookups come from, cached until saved
 
     # ----------------------------------------------------------------- fitted state as rows
 
@@ -89,7 +90,10 @@ class FittedTransform:
         return scalars.unionByName(self.lookups.select("param", "column_name", "category", "value"))
 
     def save(self, path: str) -> None:
+        """Write the statistics, then let go of the category counts kept since fitting."""
         self.params().write.parquet(f"{path}/params")
+        if self.counts is not None:
+            self.counts.unpersist()
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, spec: FeatureSpec | None = None) -> FittedTransform:
@@ -249,6 +253,4 @@ def fit_transform(train: DataFrame, spec: FeatureSpec | None = None) -> FittedTr
         F.lit("target_rate").alias("param"), "column_name", "category", rate.alias("value")
     )
     lookups = codes.unionByName(rates)
-    lookup_rows = lookups.count()
-    counts.unpersist()
-    return FittedTransform(spec, fill_mean, scale_mean, scale_sd, fill_mode, prior, lookups, lookup_rows)
+    return FittedTransform(spec, fill_mean, scale_mean, scale_sd, fill_mode, prior, lookups, lookups.count(), counts)
