@@ -7,6 +7,11 @@ centres: the document that shares most buckets with others, and the one with the
 candidate pairs grow with the number of documents, also where thousands are alike. Each pair is
 then confirmed on the full sets, and the confirmed links are joined to components.
 
+Two documents can be alike without being alike to a centre, as in a large family on one template.
+So where a bucket still holds more than one component, its documents are compared once more by
+their rarest shingles: sets that are similar enough must share one of those, and what a whole
+family has in common is not among them.
+
 Documents with equal sets are one class from the start; only one of them goes through the buckets.
 """
 
@@ -16,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plumbline.llm import tables
@@ -95,11 +100,15 @@ def _described(docs: DataFrame, width: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n_shingles long, set_0 long, set_1 long, buckets array<long>")
 
 
-def _star_edges(classes: DataFrame) -> DataFrame:
-    """Pairs (centre, member) of class representatives that share a bucket."""
+def _shared_buckets(classes: DataFrame) -> DataFrame:
+    """bucket, doc_id and n, the bucket's size, where class representatives share a bucket."""
     placed = classes.select(F.explode("buckets").alias("bucket"), "doc_id")
     shared = placed.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
-    members = tables.written(placed.join(shared, "bucket"), "shared-buckets")
+    return placed.join(shared, "bucket")
+
+
+def _star_edges(members: DataFrame) -> DataFrame:
+    """Pairs (centre, member) of documents that share a bucket."""
     central = members.groupBy("doc_id").agg(F.sum("n").alias("central"))
     ranked = members.join(central, "doc_id")
     centres = ranked.groupBy("bucket").agg(
@@ -108,11 +117,50 @@ def _star_edges(classes: DataFrame) -> DataFrame:
     return members.join(centres, "bucket").filter("doc_id <> centre").select("centre", F.col("doc_id").alias("member")).distinct()
 
 
-def _confirmed(edges: DataFrame, docs: DataFrame, width: int, similarity: int) -> DataFrame:
+def _unsettled(members: DataFrame, joined: DataFrame) -> DataFrame:
+    """doc_id and component of the documents in buckets that hold more than one component."""
+    placed = members.join(joined, "doc_id", "left").select("bucket", "doc_id", F.coalesce("component_id", "doc_id").alias("component"))
+    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
+    return placed.join(mixed.select("bucket"), "bucket", "left_semi").select("doc_id", "component").distinct()
+
+
+def _rare_edges(unsettled: DataFrame, texts: DataFrame, width: int, similarity: int) -> DataFrame:
+    """Pairs (centre, member) of different components that can be similar enough; none is left out.
+
+    Every set is put in the same order, rarest shingles first. If the first shingle that two sets
+    share has ``place`` others before it in one of them, they share at most its size less ``place``.
+    So each place has a ``reach``, the largest size of another set that it can still match.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = texts_of(batch.column(2))
+            for a, b in slices(texts):
+                doc, hashes = shingle_sets(texts[a:b], width)
+                own = batch.slice(a, b - a).select([0, 1]).take(pa.array(doc))
+                yield pa.RecordBatch.from_arrays([*own.columns, pa.array(np.bincount(doc)[doc]), _signed(hashes)], ["doc_id", "component", "size", "shingle"])
+
+    shingles = tables.written(unsettled.join(texts, "doc_id").select("doc_id", "component", "text").mapInArrow(run, "doc_id long, component long, size long, shingle long"), "unsettled-shingles")
+    weight = unsettled.groupBy("component").agg(F.count("*").alias("weight"))
+    common = shingles.groupBy("shingle", "component").agg(F.count("*").alias("n")).join(weight, "component").groupBy("shingle").agg(
+        F.sum("n").alias("n"), F.count("*").alias("components"), F.max(F.struct("weight", "component"))["component"].alias("main")).filter("n > 1")
+    of_doc = Window.partitionBy("doc_id")
+    place = F.col("size") - F.count("*").over(of_doc) + F.row_number().over(of_doc.orderBy("n", "shingle")) - 1  # those of one document only come first
+    placed = shingles.join(common, "shingle").withColumn("place", place).withColumn("reach", F.floor((100 * F.col("size") - (100 + similarity) * F.col("place")) / similarity))
+    placed = tables.written(
+        placed.filter((F.col("components") > 1) & (100 * F.col("reach") >= similarity * F.col("size")))
+        .select("shingle", "doc_id", "component", "size", "reach", (F.col("component") == F.col("main")).alias("in_main")), "rare-shingles")
+
+    # the smaller set of a pair reaches at least its own size; two documents of the main component need no link
+    small, other = placed.filter("reach >= size").alias("a"), placed.alias("b")
+    fits = F.expr("a.shingle = b.shingle AND b.size BETWEEN a.size AND a.reach AND a.size <= b.reach AND a.component <> b.component")
+    found = small.filter("NOT in_main").join(other, fits).unionAll(small.filter("in_main").join(other.filter("NOT in_main"), fits))
+    return found.select(F.least("a.doc_id", "b.doc_id").alias("centre"), F.greatest("a.doc_id", "b.doc_id").alias("member")).distinct()
+
+
+def _confirmed(edges: DataFrame, texts: DataFrame, width: int, similarity: int) -> DataFrame:
     """The edges whose full shingle sets are similar enough."""
-    ends = edges.select(F.explode(F.array("centre", "member")).alias("doc_id")).distinct()
-    needed = tables.written(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(ends, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidate-texts")
-    side = lambda name: needed.select(F.col("doc_id").alias(name), F.col("text").alias(f"{name}_text"))
+    side = lambda name: texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"{name}_text"))
     pairs = edges.join(side("member"), "member").join(side("centre"), "centre")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,8 +213,17 @@ def mark_near_copies(docs: DataFrame, width: int = SHINGLE_WORDS, similarity: in
     classes = linked.groupBy(*same_set).agg(F.min("doc_id").alias("class_id"))
     # equal sets have equal buckets, so any member's do
     representatives = linked.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    edges = tables.written(_star_edges(representatives), "candidate-edges")
-    joined = components(_confirmed(edges, docs, width, similarity)).withColumnRenamed("doc_id", "class_id")
+    members = tables.written(_shared_buckets(representatives), "shared-buckets")
+    edges = tables.written(_star_edges(members), "candidate-edges")
+    ends = members.select("doc_id").distinct()
+    texts = tables.written(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(ends, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidate-texts")
+    joined = components(tables.written(_confirmed(edges, texts, width, similarity), "confirmed-links"))
+    unsettled = tables.written(_unsettled(members, joined), "unsettled")
+    if not unsettled.isEmpty():
+        rare = tables.written(_rare_edges(unsettled, texts, width, similarity), "rare-edges")
+        more = _confirmed(rare, texts, width, similarity)
+        joined = components(tables.written(joined.select(F.col("doc_id").alias("u"), F.col("component_id").alias("v")).unionAll(more), "all-links"))
+    joined = joined.withColumnRenamed("doc_id", "class_id")
     named = classes.join(joined, "class_id", "left").select(*same_set, F.coalesce("component_id", "class_id").alias("component_id"))
     named = tables.written(named, "components")  # a plain join with it can split a set that very many documents have
     return (

@@ -99,6 +99,20 @@ def test_near_copies(docs, texts):
     assert found == {i: (len(s), component[i], component[i] == i) for i, s in sets.items()}
 
 
+def test_near_copies_within_a_template_family(spark):
+    # made up: all texts share most of their words; only the two of a pair are similar enough
+    common = " ".join(f"form{i}" for i in range(92))
+    rows = []
+    for i in range(400):
+        pair = " ".join(f"pair{i // 2}x{j}" for j in range(4))
+        rows.append((i, f"{common} {pair} " + " ".join(f"own{i}x{j}" for j in range(6 + i // 2 % 2))))
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    sets = [{tuple(w[j : j + 3]) for j in range(len(w) - 2)} for w in (t.split() for _, t in rows)]
+    alike = {(i, j) for i in range(400) for j in range(i) if 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j])}
+    assert alike == {(i + 1, i) for i in range(0, 400, 2)}
+    assert {r.doc_id: r.component_id for r in near_dedup.mark_near_copies(table).collect()} == {i: i - i % 2 for i in range(400)}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 99), (99, 100)], "u long, v long")
     found = {r.doc_id: r.component_id for r in near_dedup.components(links).collect()}
