@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 
 Turn = tuple[str, str]
 Template = Callable[[Sequence[Turn]], str]
-#: Turns before a new one that a template may look at. Renders of longer conversations start there.
-LOOK_BACK = 32
 OUT_ROWS = 200
 
 
@@ -33,43 +31,51 @@ def marked_turns(turns: Sequence[Turn]) -> str:
     return "".join(f"<turn {escape(role)}>\n{escape(text)}\n</turn>\n" for role, text in turns)
 
 
-def locate(turns: Sequence[Turn], template: Template) -> tuple[str, list[tuple[str, int, int, int, int]], bool]:
+def locate(turns: Sequence[Turn], template: Template, independent: bool = False) -> tuple[str, list[tuple[str, int, int, int, int]], bool]:
     """The formatted conversation, each turn's role and span, and whether history was rewritten.
 
     A span is (start, text start, text end, end). In a conversation with rewritten history, spans
     are where the last render that still held the turn had it, and text may have moved since.
+
+    Every turn takes a render of all turns up to it. With ``independent``, the caller declares that
+    the template only appends and writes each turn the same whatever came before; then each turn is
+    rendered alone, and long conversations take time in proportion to their length.
     """
     done, spans, rewritten = "", [], False
-    pieces: list[str] = []
+    finished: list[str] = []
     offset = 0
     for i, (role, text) in enumerate(turns):
-        context = turns[max(0, i - LOOK_BACK) : i]
-        before = template(context) if i > LOOK_BACK else done
+        context = [] if independent else turns[:i]
         now = template([*context, (role, text)])
-        same = len(before) if now.startswith(before) else len(commonprefix([before, now]))
-        rewritten |= same < len(before)
+        same = len(done) if now.startswith(done) else len(commonprefix([done, now]))
+        rewritten |= same < len(done)
         probes = [template([*context, (role, probe)]) for probe in ("a", "b")]
         head = len(commonprefix(probes))
         tail = len(probes[0]) - head - 1
-        # positions in the whole text: what came before it is already counted in offset
-        start = offset + same - len(before)
-        pieces = [now] if i <= LOOK_BACK else [*pieces, now[same:]]
-        spans.append((role, start, start + head - same, start + len(now) - tail - same, start + len(now) - same))
-        offset, done = start + len(now) - same, now
-    return "".join(pieces), spans, rewritten
+        spans.append((role, offset + same, offset + head, offset + len(now) - tail, offset + len(now)))
+        if independent:
+            finished.append(now)
+            offset += len(now)
+        else:
+            done = now
+    return "".join(finished) + done, spans, rewritten
 
 
-def format_conversations(conversations: DataFrame, template: Template = marked_turns, learn_from: Sequence[str] = ("assistant",)) -> DataFrame:
+def format_conversations(conversations: DataFrame, template: Template = marked_turns, learn_from: Sequence[str] = ("assistant",), independent: bool = False) -> DataFrame:
     """One row per conversation: conv_id, formatted, turns and history_rewritten.
 
     ``turns`` lists role, start, text_start, text_end and end of every turn (code points, end
     exclusive) and in_loss, true for the roles of ``learn_from``. Turns go by ``turn``, null first;
     equal numbers go by role and text, and repeated rows are turns of their own. Null roles and
     texts count as empty. Rows without conv_id form one conversation. An empty table gives no rows.
+    ``independent`` declares that the template only appends and writes each turn the same whatever
+    came before, as the standard one does; other templates see every turn before a new one.
     """
 
+    independent = independent or template is marked_turns
+
     def finish(conv_id: int | None, turns: list[Turn]) -> tuple:
-        text, spans, rewritten = locate(turns, template)
+        text, spans, rewritten = locate(turns, template, independent)
         fields = ("role", "start", "text_start", "text_end", "end")
         return conv_id, text, [dict(zip(fields, s), in_loss=s[0] in learn_from) for s in spans], rewritten
 

@@ -206,6 +206,24 @@ def test_chat_round_trip_and_rewritten_history(spark):
     assert chat.locate([("a", "x"), ("b", "y")], forgetful)[2] and not chat.locate([("a", "x"), ("b", "y")], chat.marked_turns)[2]
 
 
+def test_templates_see_whole_conversations(spark):
+    # made-up turns
+    turns = [(("user", "assistant")[i % 2], f"turn {i}") for i in range(70)]
+    table = spark.createDataFrame([(1, i, *t) for i, t in enumerate(turns)], "conv_id long, turn long, role string, text string")
+
+    def closed(turns):  # only takes turns that alternate from a user's on, and ends with a marker
+        assert all(role == ("user", "assistant")[i % 2] for i, (role, _) in enumerate(turns))
+        return "".join(f"[{role}:{text}]" for role, text in turns) + "[end]"
+
+    row = chat.format_conversations(table, closed).first()
+    assert row.formatted == closed(turns)
+    assert [row.formatted[t.text_start : t.text_end] for t in row.turns] == [text for _, text in turns]
+
+    forgets_late = lambda turns: "".join(f"[{text if len(turns) - i < 50 else ''}]" for i, (_, text) in enumerate(turns))
+    assert chat.format_conversations(table, forgets_late).first().history_rewritten
+    assert chat.locate(turns, chat.marked_turns) == chat.locate(turns, chat.marked_turns, independent=True)
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], DOCS)
     for result in (exact_dedup.mark_copies(empty), repeats.without_repeats(empty), near_dedup.mark_near_copies(empty), mixing.with_copies(empty), personal_data.find_personal_data(empty)):
