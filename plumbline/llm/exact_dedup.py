@@ -14,7 +14,7 @@ import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.llm import tables
@@ -161,9 +161,17 @@ def mark_copies(docs: DataFrame, keep_largest: bool = True) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame, keep_largest: bool = True) -> DataFrame:
-    """The documents without exact copies, columns unchanged; a text's largest doc_id stays."""
-    stays = distinct_texts(docs, keep_largest).select(F.col("keep_id").alias("_keep_id"))
-    return docs.join(stays, docs["doc_id"].eqNullSafe(stays["_keep_id"]), "left_semi")
+    """Exactly one row for every distinct text, columns unchanged; a text's largest doc_id stays.
+
+    Of rows that repeat an id together with its text, any one stays.
+    """
+
+    def row_key(sha256: Column, doc_id: str) -> Column:
+        return F.concat(sha256, F.lit(" "), F.coalesce(F.col(doc_id).cast("long").cast("string"), F.lit(""))).alias("_row_key")
+
+    stays = distinct_texts(docs, keep_largest).select(row_key(F.col("text_sha256"), "keep_id"))
+    keyed = docs.select("*", row_key(F.sha2(F.coalesce("text", F.lit("")), 256), "doc_id"))
+    return keyed.join(stays, "_row_key", "left_semi").dropDuplicates(["_row_key"]).drop("_row_key")
 
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

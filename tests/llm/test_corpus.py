@@ -58,6 +58,13 @@ def test_exact_copies(docs, texts):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {max(g) for g in groups.values()}
 
 
+def test_one_row_of_every_text_stays(spark):
+    # made up: rows delivered twice, texts without any id, and one id with two texts
+    rows = [(1, "a"), (1, "a"), (2, "b"), (1, "b"), (None, "b"), (None, "c"), (None, "c"), (None, None), (None, ""), (3, "d"), (3, "e")]
+    kept = exact_dedup.drop_copies(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
+    assert Counter((r.text or "", r.doc_id) for r in kept) == Counter([("", None), ("a", 1), ("b", 2), ("c", None), ("d", 3), ("e", 3)])
+
+
 def test_trie_hands_on_subtrees_and_loses_nothing():
     rng = random.Random(1)
     rows = [(bytes(rng.choices(b"ab", k=rng.randrange(9))), i) for i in range(2000)]
