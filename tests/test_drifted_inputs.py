@@ -98,3 +98,11 @@ def test_outputs_are_reused_only_while_inputs_and_folder_stay(spark, tmp_path):
     assert reuse_or_run(spark, str(tmp_path / "job"), "key", run) == first
     os.rename(first, tmp_path / "moved")
     assert reuse_or_run(spark, str(tmp_path / "job"), "key", run) != first and len(runs) == 2
+
+
+def test_report_fields_come_from_the_top_level_at_any_nesting(spark):
+    # made-up report bodies
+    deep = '{"f1_macro": 0.9, "b": ' * 9 + "{}" + "}" * 9
+    bodies = ['{"a": {"f1_macro": 0.9, "b": {"c": 1}}, "f1_macro": 0.6}', f'{{"a": [{deep}, {{"f1_macro": "{{"}}], "f1_macro": 0.6}}', f'{{"a": {deep}, "f1_macro": "0.6"}}']
+    found = reports.parse_reports(spark.createDataFrame([(b,) for b in bodies], "body string")).collect()
+    assert [(r.f1_macro, r.f1_macro_raw, r.warning) for r in found] == [(0.6, "0.6", False), (0.6, "0.6", False), (0.6, '"0.6"', False)]
