@@ -35,6 +35,8 @@ NODE = ["depth", *(f"f{i}" for i in LANES)]
 PARENT = [f"p{i}" for i in LANES]
 SUMS = [f"v{i}" for i in LANES]
 ATTEMPTS = 10
+#: Depths of a path that are summed in one group.
+STRETCH = 1000
 NO_IDS = hashlib.sha256().hexdigest()
 
 
@@ -50,71 +52,97 @@ def _power(base: int, exponent: str, prime: int) -> Column:
     return F.expr(f"aggregate(array({squares}), (1L AS out, {exponent} AS rest), (s, f) -> (IF(s.rest % 2 = 1, s.out * f % {prime}L, s.out) AS out, s.rest DIV 2 AS rest), s -> s.out)")
 
 
-def _ranged(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """The rows dealt to ranges of ``order``, with the number of its range in ``part``."""
-    return tables.written(rows.repartitionByRange(*order).withColumn("part", F.spark_partition_id()), name)
+def _fingerprinted(turns: DataFrame, points: Sequence[int]) -> DataFrame:
+    """Each turn's position in its conversation, its term of the polynomials and their sums up to it.
 
-
-def _running(ranged: DataFrame, group: str, order: Sequence[str], sums: dict[str, Column]) -> DataFrame:
-    """Running sums over each group in order, the row itself included.
-
-    They run within a range; what the group has in earlier ranges is added. Only groups that cross
-    a border between ranges need that, so what is broadcast has at most one row for each range.
+    Turns are dealt to ranges in order, so a conversation of very many turns takes several tasks.
+    Each counts from its own start; what stands in earlier ranges is composed with that afterwards.
     """
-    inside = Window.partitionBy(group, "part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    earlier = Window.partitionBy(group).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    before = ranged.groupBy(group, "part").agg(*[F.sum(c).alias(f"_{n}") for n, c in sums.items()])
-    before = before.select(group, "part", *[F.sum(f"_{n}").over(earlier).alias(f"_{n}") for n in sums]).filter(" OR ".join(f"_{n} IS NOT NULL" for n in sums))
-    rows = ranged.select("*", *[F.sum(c).over(inside).alias(n) for n, c in sums.items()])
-    added = {n: F.col(n) + F.coalesce(F.col(f"_{n}"), F.lit(0)) for n in sums}
-    return rows.join(F.broadcast(before), [group, "part"], "left").withColumns(added).drop(*[f"_{n}" for n in sums])
-
-
-def _fingerprinted(placed: DataFrame, points: Sequence[int]) -> DataFrame:
-    """Every turn's term of the polynomials, and their sums up to it."""
-    terms = {f"t{i}": F.pmod(F.xxhash64(F.lit(i), "digest"), F.lit(p)) * _power(points[i], "position", p) % p for i, p in enumerate(PRIMES)}
-    summed = _running(placed.withColumns(terms), "conv_id", ["position"], {v: F.col(f"t{i}") for i, v in enumerate(SUMS)})
-    return summed.drop("part").withColumns({v: F.col(v) % p for v, p in zip(SUMS, PRIMES)})
+    fields = ["conv_id", "part", "position", "digest", "words", *(f"t{i}" for i in LANES), *SUMS]
 
-
-def _composed(turns: DataFrame, branches: DataFrame, points: Sequence[int]) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, position, powers, sums = None, 0, [1] * len(PRIMES), [0] * len(PRIMES)
+        for batch in batches:
+            rows: list[tuple] = []
+            for conv_id, digest in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist()):
+                if conv_id != last:
+                    last, position, powers, sums = conv_id, 0, [1] * len(PRIMES), [0] * len(PRIMES)
+                position += 1
+                powers = [x * point % p for x, point, p in zip(powers, points, PRIMES)]
+                terms = [int.from_bytes(digest[8 * i : 8 * i + 8], "little") % p * x % p for i, x, p in zip(LANES, powers, PRIMES)]
+                sums = [(x + t) % p for x, t, p in zip(sums, terms, PRIMES)]
+                rows.append((position, *terms, *sums))
+            if rows:
+                position_, *lanes = (pa.array(c, pa.int64()) for c in zip(*rows))
+                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), position_, batch.column(2), batch.column(3), *lanes], fields)
+
+    order = ["conv_id", "turn", "digest"]
+    ranged = turns.repartitionByRange(*order).sortWithinPartitions(*order).select("conv_id", F.spark_partition_id().alias("part"), "digest", "words")
+    lanes = ", ".join(f"{c} long" for c in fields[5:])
+    local = tables.written(ranged.mapInArrow(run, f"conv_id long, part int, position long, digest binary, words long, {lanes}"), "turn-fingerprints")
+
+    # a conversation in several ranges is the first or last of each, so there are at most two rows for each range
+    edges = local.groupBy("part").agg(F.min("conv_id").alias("first"), F.max("conv_id").alias("last"))
+    crossing = edges.select("part", F.explode(F.array_distinct(F.array("first", "last"))).alias("conv_id")).groupBy("conv_id").agg(F.count("*").alias("n")).filter("n > 1")
+    pieces = local.join(F.broadcast(crossing), "conv_id").groupBy("conv_id", "part").agg(F.max("position").alias("length"), F.max_by(F.struct(*SUMS), "position").alias("sums"))
+    before, last, length, sums = [], None, 0, [0] * len(PRIMES)
+    for piece in sorted(pieces.collect()):
+        if piece.conv_id != last:
+            last, length, sums = piece.conv_id, 0, [0] * len(PRIMES)
+        powers = [pow(point, length, p) for point, p in zip(points, PRIMES)]
+        before.append((piece.conv_id, piece.part, length, *powers, *sums))
+        length, sums = length + piece.length, [(x + power * y) % p for x, power, y, p in zip(sums, powers, piece.sums, PRIMES)]
+    names = ["_length", *(f"_power{i}" for i in LANES), *(f"_sum{i}" for i in LANES)]
+    carried = local.sparkSession.createDataFrame(before, "conv_id long, part int, " + ", ".join(f"{n} long" for n in names))
+    known = lambda name, default: F.coalesce(F.col(name), F.lit(default))
+    return local.join(F.broadcast(carried), ["conv_id", "part"], "left").select(
+        "conv_id", (F.col("position") + known("_length", 0)).alias("position"), "digest", "words",
+        *[(F.col(f"t{i}") * known(f"_power{i}", 1) % p).alias(f"t{i}") for i, p in enumerate(PRIMES)],
+        *[((known(f"_sum{i}", 0) + F.col(v) * known(f"_power{i}", 1)) % p).alias(v) for i, (v, p) in enumerate(zip(SUMS, PRIMES))])
+
+
+def _pieces(turns: DataFrame, branches: DataFrame) -> DataFrame:
+    """The turns that each conversation refers to: its own, and those it may take from its base."""
+    fields = ["position", "digest", "words", *(f"t{i}" for i in LANES), *SUMS]
+    own = turns.join(branches.drop("base_id"), "conv_id", "full").select(
+        "conv_id", F.coalesce("head", F.lit(0)).alias("head"), F.lit(False).alias("of_base"), *fields)
+    base = turns.withColumnRenamed("conv_id", "base_id").join(branches, "base_id").filter("position <= head").select("conv_id", "head", F.lit(True).alias("of_base"), *fields)
+    return tables.written(own.unionAll(base), "turn-references")
+
+
+def _composed(pieces: DataFrame, points: Sequence[int]) -> DataFrame:
     """For each conversation: taken, the number of turns it has from its base, and its last node.
 
     The fingerprint up to an own turn is a + b * v, v being the sum of terms up to that turn. It
     takes away the skipped turns, moves the rest to its place and adds the base's first turns.
     """
-    lengths = turns.groupBy("conv_id").agg(F.max("position").alias("length"), F.max_by(F.struct(*SUMS), "position").alias("last"))
-    upto = lambda side: turns.select(F.col("conv_id").alias(f"_{side}_id"), F.col("position").alias(f"_{side}_at"), F.struct(*SUMS).alias(side))
-    convs = (
-        lengths.join(branches, "conv_id", "full")
-        .withColumns({c: F.coalesce(c, F.lit(0).cast("long")) for c in ("length", "head")})
-        .join(lengths.select(F.col("conv_id").alias("base_id"), F.col("length").alias("base_length")), "base_id", "left")
-        .withColumn("taken", F.least("head", F.coalesce("base_length", F.lit(0))))
-        .join(upto("base"), F.expr("base_id = _base_id AND taken = _base_at"), "left")
-        .join(upto("skipped"), F.expr("conv_id = _skipped_id AND head = _skipped_at"), "left")
-    )
+    of_base, position, sums = F.col("of_base"), F.col("position"), F.struct(*SUMS)
+    convs = pieces.groupBy("conv_id").agg(
+        F.max("head").alias("head"), F.coalesce(F.max(F.when(of_base, position)), F.lit(0)).alias("taken"), F.coalesce(F.max(F.when(~of_base, position)), F.lit(0)).alias("length"),
+        F.max(F.when(of_base, F.struct("position", *SUMS))).alias("base"), F.max(F.when(~of_base, F.struct("position", *SUMS))).alias("last"),
+        F.max(F.when(~of_base & (position == F.col("head")), sums)).alias("skipped"))
     value = lambda side, i: F.coalesce(F.col(side)[SUMS[i]], F.lit(0))
     convs = convs.withColumns({f"b{i}": _power(pow(points[i], -1, p), "head - taken", p) for i, p in enumerate(PRIMES)})
     convs = convs.withColumns({f"a{i}": F.pmod(value("base", i) - value("skipped", i) * F.col(f"b{i}") % p, F.lit(p)) for i, p in enumerate(PRIMES)})
     own = F.col("length") > F.col("head")
     ends = [F.when(own, (F.col(f"a{i}") + value("last", i) * F.col(f"b{i}")) % p).otherwise(value("base", i)).alias(f"f{i}") for i, p in enumerate(PRIMES)]
     depth = F.col("taken") + F.when(own, F.col("length") - F.col("head")).otherwise(0)
-    return convs.select("conv_id", "base_id", "head", "taken", *[f"{x}{i}" for x in "ab" for i in LANES], F.struct(depth.alias("depth"), *ends).alias("end"))
+    return tables.written(convs.select("conv_id", "taken", *[f"{x}{i}" for x in "ab" for i in LANES], F.struct(depth.alias("depth"), *ends).alias("end")), "composed")
 
 
-def _prefixes(turns: DataFrame, convs: DataFrame) -> DataFrame:
+def _prefixes(pieces: DataFrame, convs: DataFrame) -> DataFrame:
     """One narrow row for each prefix of each conversation, the empty one included."""
-    last = ["digest", "words"]
-    step = lambda name, a, b, v: [F.pmod(a(i) + b(i) * v(i), F.lit(p)).alias(f"{name}{i}") for i, p in enumerate(PRIMES)]
-    here, before = (lambda i: F.col(SUMS[i])), (lambda i: F.pmod(F.col(SUMS[i]) - F.col(f"t{i}"), F.lit(PRIMES[i])))
-    a, b, none, one = (lambda i: F.col(f"a{i}")), (lambda i: F.col(f"b{i}")), (lambda i: F.lit(0)), (lambda i: F.lit(1))
-    own = turns.join(convs.drop("base_id", "end"), "conv_id").filter("position > head").select(
-        "conv_id", (F.col("position") - F.col("head") + F.col("taken")).alias("depth"), *step("f", a, b, here), *step("p", a, b, before), *last)
-    heads = turns.withColumnRenamed("conv_id", "base_id").join(convs.filter("taken > 0").select("conv_id", "base_id", "taken"), "base_id").filter("position <= taken").select(
-        "conv_id", F.col("position").alias("depth"), *step("f", none, one, here), *step("p", none, one, before), *last)
+    fingerprints = []
+    for i, (v, p) in enumerate(zip(SUMS, PRIMES)):
+        a, b = F.when(F.col("of_base"), 0).otherwise(F.col(f"a{i}")), F.when(F.col("of_base"), 1).otherwise(F.col(f"b{i}"))
+        before = F.pmod(F.col(v) - F.col(f"t{i}"), F.lit(p))
+        fingerprints += [((a + b * F.col(v)) % p).alias(f"f{i}"), ((a + b * before) % p).alias(f"p{i}")]
+    depth = F.col("position") + F.when(F.col("of_base"), 0).otherwise(F.col("taken") - F.col("head"))
+    names = ["conv_id", *NODE, *PARENT, "digest", "words"]
+    turns = pieces.filter("of_base OR position > head").join(convs.drop("end"), "conv_id").select("conv_id", depth.alias("depth"), *fingerprints, "digest", "words").select(names)
     zero, null = F.lit(0).cast("long"), F.lit(None).cast("long")
-    roots = convs.select("conv_id", zero.alias("depth"), *[zero.alias(f) for f in NODE[1:]], *[null.alias(p) for p in PARENT], F.lit(None).cast("binary").alias("digest"), zero.alias("words"))
-    return own.unionAll(heads).unionAll(roots)
+    roots = convs.select("conv_id", *[zero.alias(f) for f in NODE], *[null.alias(p) for p in PARENT], F.lit(None).cast("binary").alias("digest"), zero.alias("words"))
+    return tables.written(turns.unionAll(roots), "prefixes")
 
 
 def _end_digests(convs: DataFrame) -> DataFrame:
@@ -161,21 +189,34 @@ def _end_digests(convs: DataFrame) -> DataFrame:
     return pieces.repartition(*NODE).sortWithinPartitions(*NODE, "first_id").mapInArrow(hash_pieces, f"{fields}, ends_sha256 string")
 
 
-def _verified_nodes(placed: DataFrame, branches: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _verified_nodes(turns: DataFrame, branches: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Conversations, prefixes and nodes, after checking that no node holds different prefixes."""
     for attempt in range(ATTEMPTS):
         points = _points(attempt)
-        turns = tables.written(_fingerprinted(placed, points), "turn-fingerprints")
-        convs = tables.written(_composed(turns, branches, points), "composed")
-        prefixes = tables.written(_prefixes(turns, convs), "prefixes")
+        pieces = _pieces(_fingerprinted(turns, points), branches)
+        convs = _composed(pieces, points)
+        prefixes = _prefixes(pieces, convs)
         same = F.struct("digest", *PARENT)
         nodes = tables.written(prefixes.groupBy(*NODE).agg(
             F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs"), F.max("words").alias("words"), F.min(same).alias("low"), F.max(same).alias("high")), "nodes")
         if nodes.filter(~F.col("low").eqNullSafe(F.col("high"))).isEmpty():
-            return convs, prefixes, nodes.select(*NODE, "conv_id", "n_convs", "words", *[f"low.{p}" for p in PARENT])
+            return convs, prefixes, nodes.select(*NODE, "conv_id", "n_convs", ((F.col("n_convs") - 1) * F.col("words")).alias("saved"), *[f"low.{p}" for p in PARENT])
     raise RuntimeError(f"Different prefixes shared a fingerprint in each of {ATTEMPTS} attempts.")
 
 
+def _saved_above(nodes: DataFrame) -> DataFrame:
+    """The nodes with saved_above, the sum of ``saved`` over those nodes above that the same conversation owns.
+
+    Sums run within stretches of the path; those of earlier stretches are added.
+    """
+    stretched = nodes.withColumn("stretch", F.floor(F.col("depth") / STRETCH))
+    inside = Window.partitionBy("conv_id", "stretch").orderBy("depth").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("conv_id").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    long_paths = stretched.groupBy("conv_id", "stretch").agg(F.sum("saved").alias("sum")).select("conv_id", "stretch", F.sum("sum").over(earlier).alias("earlier")).filter("earlier IS NOT NULL")
+    here = stretched.withColumn("here", F.coalesce(F.sum("saved").over(inside), F.lit(0)))
+    return here.join(long_paths, ["conv_id", "stretch"], "left").withColumn("saved_above", F.col("here") + F.coalesce("earlier", F.lit(0))).drop("stretch", "here", "earlier")
+
+
 def prefix_trie(turns: DataFrame, branches: DataFrame | None = None) -> DataFrame:
     """One row for each distinct beginning of conversations, a node of their trie.
 
@@ -197,25 +238,20 @@ def prefix_trie(turns: DataFrame, branches: DataFrame | None = None) -> DataFram
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
     digest = F.unhex(F.sha2(F.concat(F.length(role).cast("string"), F.lit(":"), role, text), 256))
     given = turns.filter("conv_id IS NOT NULL").select(F.col("conv_id").cast("long").alias("conv_id"), "turn", digest.alias("digest"), word_count("text").alias("words"))
-    ranged = _ranged(given, ["conv_id", "turn", "digest"], "turn-digests")
-    placed = tables.written(_running(ranged, "conv_id", ["turn", "digest"], {"position": F.lit(1).cast("long")}).drop("turn"), "turn-positions")
     if branches is None:
-        branches = placed.sparkSession.createDataFrame([], "conv_id long, base_id long, head long")
+        branches = turns.sparkSession.createDataFrame([], "conv_id long, base_id long, head long")
     branches = branches.filter("conv_id IS NOT NULL").groupBy(F.col("conv_id").cast("long").alias("conv_id")).agg(
         F.min(F.struct(F.col("base_id").cast("long").alias("base_id"), F.greatest(F.coalesce("head", F.lit(0)), F.lit(0)).cast("long").alias("head"))).alias("b")).select("conv_id", "b.*")
-    convs, prefixes, nodes = _verified_nodes(placed, branches)
+    convs, prefixes, nodes = _verified_nodes(given, branches)
 
     up = (F.col("depth") - 1).alias("depth")
     children = nodes.filter("depth > 0").groupBy(up, *[F.col(p).alias(f) for p, f in zip(PARENT, NODE[1:])]).agg(F.count("*").alias("n_children"))
-    saved = (F.col("n_convs") - 1) * F.col("words")
-    nodes = _ranged(
-        nodes.join(children, NODE, "left").withColumns({"n_children": F.coalesce("n_children", F.lit(0).cast("long")), "saved": saved}), ["conv_id", "depth"], "counted-nodes")
+    nodes = tables.written(nodes.join(children, NODE, "left").withColumn("n_children", F.coalesce("n_children", F.lit(0).cast("long"))), "counted-nodes")
     owned = nodes.groupBy("conv_id").agg(F.sum("saved").alias("owned_saved"), F.count_if(F.col("n_children") == 0).alias("owned_leaves"))
-    below = prefixes.select("conv_id", *NODE).join(tables.written(owned, "owned-nodes"), "conv_id").groupBy(*NODE).agg(F.sum("owned_saved").alias("all_saved"), F.sum("owned_leaves").alias("n_leaves"))
-    above = _running(nodes, "conv_id", ["depth"], {"saved_until": F.col("saved")})
+    below = prefixes.select("conv_id", *NODE).join(owned, "conv_id").groupBy(*NODE).agg(F.sum("owned_saved").alias("all_saved"), F.sum("owned_leaves").alias("n_leaves"))
     parents = nodes.select((F.col("depth") + 1).alias("depth"), *[F.col(f).alias(p) for f, p in zip(NODE[1:], PARENT)], F.col("conv_id").alias("parent_conv_id"))
     return (
-        above.join(below, NODE).join(_end_digests(convs), NODE, "left").join(parents, ["depth", *PARENT], "left")
+        _saved_above(nodes).join(below, NODE).join(_end_digests(convs), NODE, "left").join(parents, ["depth", *PARENT], "left")
         .select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves",
-                (F.col("all_saved") - F.col("saved_until") + F.col("saved")).alias("saved_tokens"), F.coalesce("ends_sha256", F.lit(NO_IDS)).alias("ends_sha256"))
+                (F.col("all_saved") - F.col("saved_above")).alias("saved_tokens"), F.coalesce("ends_sha256", F.lit(NO_IDS)).alias("ends_sha256"))
     )

@@ -65,6 +65,7 @@ BRANCHES = {c: (c - c % 10 if c % 7 else None, c % 5) for c in range(0, 60, 3)}
 def test_branched_conversations(spark, monkeypatch, same_points):
     if same_points:  # at 1, sequences of the same turns in any order share a fingerprint, which must be noticed
         points = conversation_trie._points
+        monkeypatch.setattr(conversation_trie, "STRETCH", 3)
         monkeypatch.setattr(conversation_trie, "_points", lambda attempt: points(attempt) if attempt else [1, 1, 1])
     rows = made_up_turns()
     table = spark.createDataFrame(rows, TURNS).repartition(4)
