@@ -20,6 +20,11 @@ from pyspark.sql import functions as F
 from plumbline.schema import ENCODED, NEGATIVE, POSITIVE
 
 
+#: Rounds, depth and rate of the boosted trees. `plans/tuning.py` compares them with others by
+#: cross-validation on train rows.
+BOOSTING = {"maxIter": 20, "maxDepth": 5, "stepSize": 0.4}
+
+
 class MissingColumnsError(ValueError):
     pass
 
@@ -29,6 +34,8 @@ class ModelSpec:
     model_name: str
     estimator: str
     feature_columns: tuple[str, ...]
+    #: Settings of the boosted trees that differ from BOOSTING, by name.
+    settings: tuple[tuple[str, float], ...] = ()
 
     @property
     def has_probability(self) -> bool:
@@ -59,9 +66,7 @@ def estimator_for(spec: ModelSpec, n_train: int):
     """The MLlib classifier for a catalogued estimator name."""
     kind = spec.estimator
     if kind == "gradient_boosted_trees":
-        # 20 rounds of depth-5 trees at rate 0.4 matched 100 rounds of depth 3 at rate 0.1
-        # (and 40 rounds of depth 4 at 0.25) on held-out rows at a fraction of the time.
-        return GBTClassifier(maxIter=20, maxDepth=5, stepSize=0.4, seed=42, maxBins=64)
+        return GBTClassifier(seed=42, maxBins=64, **{**BOOSTING, **dict(spec.settings)})
     if kind == "logistic_regression":
         # The objective of an L2 penalty with C = 1 on the summed loss.
         return LogisticRegression(maxIter=100, regParam=1.0 / max(n_train, 1), standardization=False)
@@ -90,10 +95,10 @@ def fit_model(spec: ModelSpec, train: DataFrame, n_train: int) -> PipelineModel:
     return Pipeline(stages=[assembler, est]).fit(train)
 
 
-def score(spec: ModelSpec, model: PipelineModel, encoded: DataFrame) -> DataFrame:
-    """record_id, predicted ('<=50K' / '>50K') and score (higher means more likely '>50K')."""
+def score(spec: ModelSpec, model: PipelineModel, encoded: DataFrame, keep: Sequence[str] = ("record_id",)) -> DataFrame:
+    """``keep`` columns, predicted ('<=50K' / '>50K') and score (higher means more likely '>50K')."""
     check_columns(spec, encoded.columns)
-    rows = encoded.select("record_id", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in spec.feature_columns])
+    rows = encoded.select(*keep, *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in spec.feature_columns])
     out = model.transform(rows)
     if spec.has_probability:
         s = vector_to_array("probability")[1]
@@ -102,7 +107,7 @@ def score(spec: ModelSpec, model: PipelineModel, encoded: DataFrame) -> DataFram
         s = vector_to_array("rawPrediction")[1]
         positive = s > 0
     return out.select(
-        "record_id",
+        *keep,
         F.when(positive, F.lit(POSITIVE)).otherwise(F.lit(NEGATIVE)).alias("predicted"),
         s.alias("score"),
     )

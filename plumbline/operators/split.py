@@ -132,3 +132,19 @@ def stratified_split(
         .otherwise(F.col("_cut_split")),
     )
     return out.select(*df.columns, split_col)
+
+
+def stratified_folds(df: DataFrame, label: str, key: str = "record_id", folds: int = 3, seed: int = 42) -> DataFrame:
+    """Add ``fold`` (0 to ``folds`` - 1); a class has equally many rows in each fold, or one more.
+
+    Rows of a class are dealt out in turn, in the order of their keys' hashes. A row's place in that
+    order is the count of all rows in earlier hash buckets plus its rank within its own bucket, so no
+    task ever sorts a class.
+    """
+    k = prefix_length(df.count())
+    h = split_hash(key, seed)
+    hashed = df.withColumn("_h", h).withColumn("_bucket", F.conv(F.substring("_h", 1, k), 16, 10).cast("int"))
+    earlier = Window.partitionBy(label).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = hashed.groupBy(label, "_bucket").agg(F.count("*").alias("_n")).select(label, "_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    placed = hashed.join(sizes, [label, "_bucket"]).withColumn("_rank", F.row_number().over(Window.partitionBy(label, "_bucket").orderBy("_h", key)))
+    return placed.select(*df.columns, ((F.col("_before") + F.col("_rank")) % folds).cast("int").alias("fold"))

@@ -156,6 +156,12 @@ def score_unlabelled_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_saved(spark, specs[0], paths["global"], encoded)
 
 
+def saved_global_model(spark: SparkSession, tables_dir: str) -> tuple[FittedTransform, ML.ModelSpec, PipelineModel]:
+    """The saved encoding and global model, reloaded; fitted first only where none is saved."""
+    enc, specs, paths = _trained(spark, tables_dir, ["global"])
+    return FittedTransform.load(spark, enc.transform_path), specs[0], PipelineModel.load(paths["global"])
+
+
 def select_model_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each active model's encoded input columns in catalog order; fails naming missing ones."""
     enc_cols = features.read_encoded(spark, features.encoded_tables(spark, tables_dir).encoded_path).columns

@@ -40,6 +40,13 @@ def require_columns(spark: SparkSession, tables_dir: str, name: str) -> None:
         raise ValueError(f"{name} lacks the columns {', '.join(missing)}")
 
 
+def require_one_label(spark: SparkSession, tables_dir: str) -> None:
+    """Fail if the label table has other columns than its key, its time and one label."""
+    more = [c for c in file_schema(spark, tables_dir, "census_labels").names if c not in TABLE_SCHEMAS["census_labels"].fieldNames()]
+    if more:
+        raise ValueError(f"census_labels has more than one label column: {', '.join(['income', *more])}")
+
+
 def table_files(tables_dir: str, name: str) -> str:
     """A table as a source of a stream: a pattern, since a path must not be a single file there."""
     return table_path(tables_dir, name).removesuffix("parquet") + "[p]arquet"

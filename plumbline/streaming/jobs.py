@@ -24,12 +24,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plumbline import functions as fx
 from plumbline.operators import contracts as K
+from plumbline.operators.clean import null_sentinels
+from plumbline.operators.features import FittedTransform
+from plumbline.operators.models import ModelSpec, score
 from plumbline.schema import FEATURES, LABELS_SCHEMA, PREDICTIONS_SCHEMA, RECORDS_SCHEMA, STRING_FEATURES
 
 LATE_AFTER_MICROS = 2 * 86_400_000_000  # arrival more than 2 days after collection
@@ -108,6 +112,28 @@ def attach_labels(
     return _run(spark, writer.outputMode("append"))
 
 
+# ----------------------------------------------------------------------------- scoring
+
+
+def score_records_stream(records: DataFrame, fitted: FittedTransform, spec: ModelSpec, model: PipelineModel) -> DataFrame:
+    """One prediction for each record_id, from its 14 features alone.
+
+    Copies of a record are dropped by key, however late they come; encoding and scoring then touch
+    each record on its own, so how arrivals fall into batches changes nothing.
+    """
+    times = ["record_id", "collected_at", "ingested_at"]
+    rows = null_sentinels(records.dropDuplicates(["record_id"]).select(*times, *FEATURES), STRING_FEATURES)
+    return score(spec, model, fitted.transform(rows, keep=times), keep=times)
+
+
+def score_records(
+    spark: SparkSession, landing: str, fitted: FittedTransform, spec: ModelSpec, model: PipelineModel, sink: str, checkpoint: str, files_per_batch: int | None = None
+) -> StreamingQuery:
+    stream = score_records_stream(read_stream(spark, landing, RECORDS_SCHEMA, files_per_batch), fitted, spec, model)
+    writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", sink)
+    return _run(spark, writer.outputMode("append"))
+
+
 # ----------------------------------------------------------------------------- running aggregates
 
 
