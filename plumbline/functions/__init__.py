@@ -6,6 +6,7 @@ from plumbline.functions.expressions import (
     normalize_label,
     null_if_sentinel,
     round_half_even,
+    stripped,
     unwrap_label,
     utc_date,
     utc_hour,
@@ -18,6 +19,7 @@ __all__ = [
     "normalize_label",
     "null_if_sentinel",
     "round_half_even",
+    "stripped",
     "unwrap_label",
     "utc_date",
     "utc_hour",

@@ -40,10 +40,14 @@ def null_if_sentinel(c: Column | str) -> Column:
     return F.when(c == F.lit(SENTINEL), F.lit(None).cast(T.StringType())).otherwise(c)
 
 
+def stripped(c: Column | str) -> Column:
+    """Text without surrounding white space of any kind."""
+    return F.regexp_replace(c, _EDGE_WS, "")
+
+
 def category_key(c: Column | str) -> Column:
     """A category without outer white space and in lower case; null for an empty one or '?'."""
-    c = F.col(c) if isinstance(c, str) else c
-    key = F.lower(F.regexp_replace(c, _EDGE_WS, ""))
+    key = F.lower(stripped(c))
     return F.when(~key.isin("", SENTINEL), key)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumbline import functions as fx
+from plumbline.operators import ranks
 from plumbline.operators.clean import distinct_labels
 from plumbline.schema import LABEL, POSITIVE
 
@@ -146,20 +147,6 @@ def classification_report(confusion: DataFrame, groups: Sequence[str]) -> DataFr
 
 # ----------------------------------------------------------------------------- ROC AUC
 
-# Distinct scores are cut into up to this many ranges of about equal count.
-_RANGES = 1024
-
-
-def _place(edges, score):
-    """How many of the ascending ``edges`` (one less than _RANGES) lie below a score, by binary search."""
-    steps = F.array(*[F.lit(1 << i) for i in reversed(range((_RANGES - 1).bit_length()))])
-
-    def halve(below, step):
-        return F.when(F.try_element_at(edges, below + step) < score, below + step).otherwise(below)
-
-    return F.aggregate(steps, F.lit(0), halve)
-
-
 def score_counts(
     scored: DataFrame, groups: Sequence[str], positive: str = POSITIVE, weight: str | None = None
 ) -> DataFrame:
@@ -178,31 +165,12 @@ def roc_auc(
 ) -> DataFrame:
     """Exact ROC AUC per group, ties worth one half; null when a class is absent.
 
-    AUC = sum over distinct scores of pos(s) * (neg below s + neg(s) / 2) / (P * N). The
-    running 'negatives below' is split in two levels so no group sorts in one task: a running
-    sum over score ranges, plus a running sum inside each range, whose window is partitioned by
-    (group, range). Ranges are cut at approximate quantiles of the distinct scores, so scores of
-    any size, and scores that cluster, spread over them.
+    AUC = sum over distinct scores of pos(s) * (neg below s + neg(s) / 2) / (P * N). Negatives below
+    a score come from running counts over score ranges, so no group sorts in one task.
     """
     g = list(groups)
-    per_score = score_counts(scored, g, positive, weight)
-    shares = F.array(*[F.lit(i / _RANGES) for i in range(1, _RANGES)])
-    edges = per_score.agg(F.percentile_approx("score", shares, 10 * _RANGES).alias("e")).first()["e"] or []
-    per_score = per_score.withColumn("_range", _place(F.lit(edges).cast("array<double>"), F.col("score")))
-    per_range = per_score.groupBy(*g, "_range").agg(F.sum("q").alias("_rq"))
-    w_range = Window.partitionBy(*g).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    per_range = per_range.withColumn("_q_before", F.coalesce(F.sum("_rq").over(w_range), F.lit(0)))
-    w_in = Window.partitionBy(*g, "_range").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
-    contrib = (
-        per_score.join(per_range.select(*g, "_range", "_q_before"), [*g, "_range"])
-        .withColumn("_q_in", F.coalesce(F.sum("q").over(w_in), F.lit(0)))
-        .select(
-            *g,
-            "p",
-            "q",
-            (F.col("p") * (F.col("_q_before") + F.col("_q_in") + F.col("q") / F.lit(2.0))).alias("_c"),
-        )
-    )
+    below = ranks.counts_below(score_counts(scored, g, positive, weight), g, "score", ["q"])
+    contrib = below.select(*g, "p", "q", (F.col("p") * (F.col("q_below") + F.col("q") / F.lit(2.0))).alias("_c"))
     out = contrib.groupBy(*g).agg(
         F.sum("p").alias("n_pos"), F.sum("q").alias("n_neg"), F.sum("_c").alias("_area")
     )
@@ -215,6 +183,25 @@ def roc_auc(
     )
 
 
+def best_thresholds(scored: DataFrame, groups: Sequence[str], positive: str = POSITIVE) -> DataFrame:
+    """The score threshold with the highest macro F1 per group: groups, threshold and best_f1_macro.
+
+    From the threshold on, a row counts as positive. Every distinct score is tried at once, from
+    the counts of positives and negatives below it. Values within 1e-12 of the highest are equal,
+    and the largest of their thresholds is taken.
+    """
+    g = list(groups)
+    below = ranks.counts_below(score_counts(scored, g, positive), g, "score", ["p", "q"])
+    all_p, all_q = (F.col(f"all_{c}") for c in "pq")
+    totals = below.groupBy(*g).agg(F.sum("p").alias("all_p"), F.sum("q").alias("all_q"))
+    hit, miss, false_alarm, left = all_p - F.col("p_below"), F.col("p_below"), all_q - F.col("q_below"), F.col("q_below")
+    f1 = lambda right: F.try_divide(2.0 * right, 2.0 * right + miss + false_alarm)  # null for a class that neither labels nor predictions have
+    both = F.array_compact(F.array(f1(hit), f1(left)))
+    tried = below.join(totals, g).select(*g, "score", (F.aggregate(both, F.lit(0.0), lambda a, b: a + b) / F.size(both)).alias("f1"))
+    best = tried.groupBy(*g).agg(F.max("f1").alias("best_f1_macro"))
+    return tried.join(best, g).filter(F.col("f1") >= F.col("best_f1_macro") - 1e-12).groupBy(*g).agg(F.max("score").alias("threshold"), F.first("best_f1_macro").alias("best_f1_macro"))
+
+
 def roc_auc_binned(
     scored: DataFrame, groups: Sequence[str], positive: str = POSITIVE, bins_per_class: int = 200
 ) -> DataFrame:

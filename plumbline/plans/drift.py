@@ -1,14 +1,15 @@
-"""Distribution drift jobs: train versus test, and each collection month versus January."""
+"""Drift jobs: train versus test, each collection month versus January, each scoring run versus the last."""
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plumbline import functions as fx
 from plumbline.operators import drift as D
+from plumbline.operators import ranks
 from plumbline.plans import prepare
 from plumbline.plans.sql import SPLIT_CTES
 from plumbline.schema import NUMERIC_FEATURES
@@ -82,3 +83,62 @@ MONTHLY_FEATURE_DRIFT_SQL = f"""WITH
   later AS (SELECT * FROM d WHERE month > DATE '2024-01-01')
 SELECT column_name, g AS month, CAST(n_values AS BIGINT) AS n_values, psi
 FROM ({_psi_sql('jan', 'later', 'month', NUMERIC_FEATURES)})"""
+
+
+def compare_panel_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each scoring run of a panel against the one before: records, flipped predictions and scores.
+
+    score_distance is the area between the two runs' cumulative score curves, so it is in the
+    scores' own unit: if all scores rise by 0.1, it is 0.1.
+    """
+    run, finite = ["panel_id", "model_name", "run_id"], F.abs("score") < float("inf")
+    rows = tables.read_table(spark, tables_dir, "panel_predictions").distinct().withColumn("score", F.when(finite & ~F.isnan("score"), F.col("score")))
+    in_order = Window.partitionBy("panel_id", "model_name").orderBy("started", "run_id")
+    runs = rows.groupBy(*run).agg(F.min("scored_at").alias("started"), F.count("*").alias("n")).select(
+        *run, "n", F.lag("run_id").over(in_order).alias("previous_run_id"), F.lag("n").over(in_order).alias("n_previous"), F.lead("run_id").over(in_order).alias("next_run_id"))
+
+    # every row is compared twice: with the run before its own and with the one after
+    placed = rows.select(*run, "record_id", "predicted", "score").join(runs.select(*run, "previous_run_id", "next_run_id"), run)
+    side = lambda name: F.struct("predicted", "score").alias(name)
+    now = placed.filter("previous_run_id IS NOT NULL").select(*run, "record_id", side("now"))
+    before = placed.filter("next_run_id IS NOT NULL").select("panel_id", "model_name", F.col("next_run_id").alias("run_id"), "record_id", side("before"))
+    common = now.join(before, [*run, "record_id"]).groupBy(*run).agg(
+        F.count("*").alias("n_common"), F.count_if(F.col("now.predicted") != F.col("before.predicted")).alias("n_flipped"),
+        F.avg(F.col("now.score") - F.col("before.score")).alias("mean_change"))
+
+    none, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    scores = now.select(*run, "now.score", one.alias("a"), none.alias("b")).unionAll(before.select(*run, "before.score", none.alias("a"), one.alias("b"))).filter("score IS NOT NULL")
+    counted = ranks.counts_below(scores.groupBy(*run, "score").agg(F.sum("a").alias("a"), F.sum("b").alias("b")), run, "score", ["a", "b"], following="next_score")
+    totals = counted.groupBy(*run).agg(F.sum("a").alias("all_a"), F.sum("b").alias("all_b")).filter("all_a > 0 AND all_b > 0")
+    share = lambda c: (F.col(c) + F.col(f"{c}_below")) / F.col(f"all_{c}")
+    apart = counted.join(totals, run).groupBy(*run).agg(F.coalesce(F.sum(F.abs(share("a") - share("b")) * (F.col("next_score") - F.col("score"))), F.lit(0.0)).alias("score_distance"))
+    found = runs.filter("previous_run_id IS NOT NULL").join(common, run, "left").join(apart, run, "left").withColumns({c: F.coalesce(c, none) for c in ("n_common", "n_flipped")})
+    return found.select(*run, "previous_run_id", "n_common", (F.col("n") - F.col("n_common")).alias("n_new"), (F.col("n_previous") - F.col("n_common")).alias("n_gone"), "n_flipped", "mean_change", "score_distance")
+
+
+COMPARE_PANEL_RUNS_SQL = """
+WITH d AS (SELECT DISTINCT * REPLACE (CASE WHEN isfinite(score) THEN score END AS score) FROM panel_predictions),
+runs AS (
+  SELECT panel_id, model_name, run_id, lag(run_id) OVER (PARTITION BY panel_id, model_name ORDER BY min(scored_at), run_id) AS previous_run_id
+  FROM d GROUP BY panel_id, model_name, run_id),
+pairs AS (SELECT * FROM runs WHERE previous_run_id IS NOT NULL),
+now AS (SELECT p.*, d.record_id, d.predicted, d.score FROM pairs p JOIN d USING (panel_id, model_name, run_id)),
+before AS (
+  SELECT p.*, d.record_id, d.predicted, d.score FROM pairs p
+  JOIN d ON d.panel_id = p.panel_id AND d.model_name = p.model_name AND d.run_id = p.previous_run_id),
+both_runs AS (
+  SELECT panel_id, model_name, run_id, previous_run_id, count(*) FILTER (n.predicted IS NOT NULL AND b.predicted IS NOT NULL) AS n_common,
+         count(*) FILTER (b.predicted IS NULL) AS n_new, count(*) FILTER (n.predicted IS NULL) AS n_gone,
+         count(*) FILTER (n.predicted <> b.predicted) AS n_flipped, avg(n.score - b.score) AS mean_change
+  FROM now n FULL JOIN before b USING (panel_id, model_name, run_id, previous_run_id, record_id) GROUP BY ALL),
+scores AS (
+  SELECT panel_id, model_name, run_id, score, 1 AS a, 0 AS b FROM now WHERE score IS NOT NULL
+  UNION ALL SELECT panel_id, model_name, run_id, score, 0, 1 FROM before WHERE score IS NOT NULL),
+steps AS (
+  SELECT panel_id, model_name, run_id, sum(sum(a)) OVER upto / sum(sum(a)) OVER whole AS fa, sum(sum(b)) OVER upto / sum(sum(b)) OVER whole AS fb,
+         lead(score) OVER upto - score AS width
+  FROM scores GROUP BY panel_id, model_name, run_id, score
+  WINDOW upto AS (PARTITION BY panel_id, model_name, run_id ORDER BY score), whole AS (PARTITION BY panel_id, model_name, run_id)),
+apart AS (SELECT panel_id, model_name, run_id, coalesce(sum(abs(fa - fb) * width), 0) AS score_distance FROM steps GROUP BY ALL)
+SELECT panel_id, model_name, run_id, previous_run_id, n_common, n_new, n_gone, n_flipped, mean_change, score_distance
+FROM both_runs LEFT JOIN apart USING (panel_id, model_name, run_id)"""

@@ -158,6 +158,39 @@ def write_metric_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_metric_documents(ev, report, f"{root}/reports")
 
 
+def best_decision_threshold(spark: SparkSession, tables_dir: str, gate: float = 0.75) -> DataFrame:
+    """For each run and model the score threshold with the highest macro F1, and whether it would pass the gate."""
+    scored = scored_rows(spark, tables_dir).filter("score IS NOT NULL AND NOT isnan(score)")
+    stored = M.confusion_matrix(scored, GROUPS)
+    rows = M.accuracy(stored, GROUPS).select(*GROUPS, "n_rows").join(M.f1_scores(stored, GROUPS).select(*GROUPS, "f1_macro"), GROUPS)
+    return rows.join(M.best_thresholds(scored, GROUPS), GROUPS).select(*GROUPS, "n_rows", "f1_macro", "threshold", "best_f1_macro", (F.col("best_f1_macro") >= gate).alias("passed"))
+
+
+BEST_DECISION_THRESHOLD_SQL = f"""
+WITH {_SCORED_SQL},
+used AS (SELECT * FROM s WHERE score IS NOT NULL AND NOT isnan(score)),
+per_score AS (
+  SELECT run_id, model_name, score, count_if(label = '>50K') AS p, count_if(label <> '>50K') AS q FROM used GROUP BY ALL),
+running AS (
+  SELECT *, sum(p) OVER up AS tp, sum(q) OVER up AS fp, sum(p) OVER (PARTITION BY run_id, model_name) - sum(p) OVER up AS fn,
+         sum(q) OVER (PARTITION BY run_id, model_name) - sum(q) OVER up AS tn
+  FROM per_score WINDOW up AS (PARTITION BY run_id, model_name ORDER BY score DESC)),
+tried AS (
+  SELECT run_id, model_name, score,
+         list_avg([2.0 * tp / nullif(2 * tp + fp + fn, 0), 2.0 * tn / nullif(2 * tn + fp + fn, 0)]) AS f1 FROM running),
+best AS (SELECT run_id, model_name, max(f1) AS best_f1_macro FROM tried GROUP BY ALL),
+chosen AS (
+  SELECT run_id, model_name, max(score) AS threshold, any_value(best_f1_macro) AS best_f1_macro
+  FROM tried JOIN best USING (run_id, model_name) WHERE f1 >= best_f1_macro - 1e-12 GROUP BY ALL),
+stored AS (
+  SELECT run_id, model_name, count(*) AS n_rows, count_if(label = '>50K' AND predicted = '>50K') AS tp, count_if(label <> '>50K' AND predicted = '>50K') AS fp,
+         count_if(label = '>50K' AND predicted <> '>50K') AS fn, count_if(label <> '>50K' AND predicted <> '>50K') AS tn FROM used GROUP BY ALL)
+SELECT run_id, model_name, CAST(n_rows AS BIGINT) AS n_rows,
+       list_avg([2.0 * tp / nullif(2 * tp + fp + fn, 0), 2.0 * tn / nullif(2 * tn + fp + fn, 0)]) AS f1_macro,
+       threshold, best_f1_macro, best_f1_macro >= 0.75 AS passed
+FROM stored JOIN chosen USING (run_id, model_name)"""
+
+
 def prediction_stability(
     spark: SparkSession, tables_dir: str, min_var: float = 1e-6, max_var: float = 0.25
 ) -> DataFrame:

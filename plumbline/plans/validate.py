@@ -17,6 +17,7 @@ from plumbline import functions as fx
 from plumbline.operators import clean as C
 from plumbline.operators import contracts as K
 from plumbline.operators import profile as P
+from plumbline.operators import ranks
 from plumbline.plans.sql import FEATURE_LIST, normalized
 from plumbline.schema import FEATURES, LABEL, RECORD_KEYS, STRING_FEATURES
 from plumbline.sources import tables
@@ -466,22 +467,23 @@ def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Copies of a record are identical, so the distinct over the three needed columns keeps
     # one row per record while shuffling only those columns.
     rec = tables.records(spark, tables_dir).select("record_id", "collected_at", "ingested_at").distinct()
-    lag = (F.unix_seconds("ingested_at") - F.unix_seconds("collected_at")).alias("lag")
-    rows = rec.select(fx.utc_month("collected_at").alias("month"), lag)
-    return rows.groupBy("month").agg(
-        F.count(F.lit(1)).cast("bigint").alias("n_records"),
-        F.count_if(F.col("lag") > 172_800).cast("bigint").alias("n_late"),
-        F.percentile(F.col("lag").cast("double"), F.lit(0.5)).alias("median_lag_s"),
-        F.max("lag").cast("bigint").alias("max_lag_s"),
+    lag = (F.unix_micros("ingested_at") - F.unix_micros("collected_at")).alias("lag")
+    counted = rec.select(fx.utc_month("collected_at").alias("month"), lag).groupBy("month", "lag").agg(F.count("*").alias("n"))
+    sums = counted.groupBy("month").agg(
+        F.sum("n").cast("bigint").alias("n_records"),
+        F.coalesce(F.sum(F.when(F.col("lag") > 172_800_000_000, F.col("n"))), F.lit(0)).cast("bigint").alias("n_late"),
+        F.floor(F.max("lag") / 1_000_000).cast("bigint").alias("max_lag_s"),
     )
+    medians = ranks.percentiles(counted, ["month"], "lag", [0.5]).select("month", (F.col("q")[0] / 1_000_000).alias("median_lag_s"))
+    return sums.join(medians, "month").select("month", "n_records", "n_late", "median_lag_s", "max_lag_s")
 
 
 LATE_ARRIVAL_PROFILE_SQL = """
 WITH d AS (SELECT DISTINCT * FROM census_records),
 l AS (SELECT CAST(date_trunc('month', collected_at AT TIME ZONE 'UTC') AS DATE) AS month,
-             epoch(date_trunc('second', ingested_at)) - epoch(date_trunc('second', collected_at)) AS lag FROM d)
-SELECT month, CAST(count(*) AS BIGINT) AS n_records, CAST(count_if(lag > 172800) AS BIGINT) AS n_late,
-       quantile_cont(lag, 0.5) AS median_lag_s, CAST(max(lag) AS BIGINT) AS max_lag_s
+             epoch_us(ingested_at) - epoch_us(collected_at) AS lag FROM d)
+SELECT month, CAST(count(*) AS BIGINT) AS n_records, CAST(count_if(lag > 172800000000) AS BIGINT) AS n_late,
+       quantile_cont(lag, 0.5) / 1000000 AS median_lag_s, CAST(floor(max(lag) / 1000000) AS BIGINT) AS max_lag_s
 FROM l GROUP BY month"""
 
 

@@ -13,6 +13,7 @@ TABLES = [
     "census_records",
     "census_labels",
     "model_predictions",
+    "panel_predictions",
     "metric_reports",
     "feature_contract",
     "model_catalog",

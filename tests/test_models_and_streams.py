@@ -100,6 +100,23 @@ def test_stream_restart_continues_without_duplicates(spark, sf_small, tmp_path):
     assert out.count() == out.select("record_id").distinct().count() == raw.select("record_id").distinct().count()
 
 
+def test_scoring_stream_gives_each_record_its_batch_prediction_once(spark, sf_small, tmp_path):
+    from plumbline.streaming import jobs as S
+
+    raw = spark.read.parquet(f"{sf_small}/census_records.parquet")
+    fitted, spec, model = models.saved_global_model(spark, sf_small)
+    landing, sink, checkpoint = (str(tmp_path / x) for x in ("in", "out", "ck"))
+    first, second = arrival_waves(raw, "ingested_at")
+    for waves in ([first], [first, second]):  # the first wave is delivered again after a stop
+        for wave in waves:
+            land(wave, landing, "ingested_at")
+        S.score_records(spark, landing, fitted, spec, model, sink, checkpoint, 3)
+    scored = spark.read.parquet(sink)
+    assert scored.count() == scored.select("record_id").distinct().count() == raw.select("record_id").distinct().count()
+    batch = models.train_global(spark, sf_small)
+    assert batch.join(scored, ["record_id", "predicted", "score"]).count() == batch.count() > 0
+
+
 def test_full_training_run_reports_every_active_model(spark, sf_small):
     from plumbline.plans import pipeline
 
