@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
 from os.path import commonprefix
 
 import pyarrow as pa
@@ -21,6 +22,7 @@ Template = Callable[[Sequence[Turn]], str]
 OUT_ROWS = 200
 
 
+@lru_cache(maxsize=256)
 def escape(text: str) -> str:
     """Put a backslash before every character that could begin a marker, and before backslashes."""
     return re.sub(r"([\\<#])", r"\\\1", text)
@@ -68,12 +70,10 @@ def format_conversations(conversations: DataFrame, template: Template = marked_t
     exclusive) and in_loss, true for the roles of ``learn_from``. Turns go by ``turn``, null first;
     equal numbers go by role and text, and repeated rows are turns of their own. Null roles and
     texts count as empty. Rows without conv_id form one conversation. An empty table gives no rows.
-    ``independent`` declares that the template only appends and writes each turn the same whatever
-    came before, as the standard one does; other templates see every turn before a new one.
+    Every template sees all turns before a new one, unless ``independent`` declares that it only
+    appends and writes each turn the same whatever came before.
     """
 
-    independent = independent or template is marked_turns
-
     def finish(conv_id: int | None, turns: list[Turn]) -> tuple:
         text, spans, rewritten = locate(turns, template, independent)
         fields = ("role", "start", "text_start", "text_end", "end")
