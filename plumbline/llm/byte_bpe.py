@@ -17,6 +17,7 @@ from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,8 +33,14 @@ SPLIT = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_W}\
 # White space with the run of other characters after it: no match of SPLIT spans two of these.
 _PARTS = regex.compile(rf"[{_W}]*[^{_W}]+|[{_W}]+")
 _DOUBLE_SPACE = regex.compile(rf"[{_W}][{_W}]")
-#: Encoded parts that a worker remembers; it starts afresh beyond that.
-KNOWN_PARTS = 600_000
+# Where a long text can be cut: after a part and before the white space that begins the next.
+_CUT = regex.compile(rf"[^{_W}](?=[{_W}])")
+#: What a worker remembers of encoded parts, in bytes with an allowance for each entry; it starts afresh beyond that.
+KNOWN_BYTES = 100_000_000
+ENTRY_BYTES = 160
+#: Bytes of new words, and tokens to decode, that one query takes.
+WORD_BYTES = 1_500_000
+TOKENS_AT_ONCE = 500_000
 #: Longer words are merged one by one with a heap: the recursive query keeps each of its rounds.
 LONG_WORD_BYTES = 200
 SLICE_BYTES = 1_500_000
@@ -85,6 +92,7 @@ class Codec:
         self.letter = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
         self.words: dict[str, bytes] = {}
         self.known: dict[str, bytes] = {}
+        self.known_bytes = 0
 
     def _table(self, name: str, **columns: pa.Array) -> None:
         rows = pa.table(columns)
@@ -136,31 +144,57 @@ class Codec:
         return np.array([self.ranks[p] for p in parts if p is not None], np.int32).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
+        """Packed token ids of each text; long texts are encoded piece by piece."""
+        if sum(map(len, texts)) <= SLICE_BYTES:
+            return self._encode(texts)
+        return [b"".join(ids for piece in pieces(t) for ids in self._encode([piece])) for t in texts]
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
         parts = [
             _PARTS.findall(t) if "\0" in t or _DOUBLE_SPACE.search(t) else t.replace(" ", "\0 ").split("\0") for t in texts
         ]
-        if len(self.known) > KNOWN_PARTS:
+        if self.known_bytes > KNOWN_BYTES:
             self.known.clear()
             self.words.clear()
+            self.known_bytes = 0
         flat = list(chain.from_iterable(parts))
         found = list(map(self.known.get, flat))
         unknown = [i for i, ids in enumerate(found) if ids is None]
         new = {flat[i]: SPLIT.findall(flat[i]) for i in unknown}
         words = list({w for ws in new.values() for w in ws if w not in self.words})
-        self.words.update(zip(words, self._merge_words([w.encode() for w in words])))
+        merged = [w.encode() for w in words]
+        for a, b in slices(merged, WORD_BYTES):
+            self.words.update(zip(words[a:b], self._merge_words(merged[a:b])))
         self.known.update((p, b"".join(map(self.words.__getitem__, ws))) for p, ws in new.items())
+        self.known_bytes += sum(6 * len(p) + ENTRY_BYTES for p in chain(new, words))
         for i in unknown:
             found[i] = self.known[flat[i]]
         ends = list(accumulate(map(len, parts)))
         return [b"".join(found[a:b]) for a, b in zip([0, *ends], ends)]
 
     def decode(self, ids: pa.Array) -> list[bytes]:
-        """The bytes that lists of token ids stand for."""
-        self._table("encoded", doc=pa.array(range(len(ids)), pa.int32()), ids=ids)
-        out = [b""] * len(ids)
-        for doc, chars in self.db.execute(DECODE_SQL).fetchall():
-            out[doc] = chars.encode("latin-1")
-        return out
+        """The bytes that lists of token ids stand for, found in runs of a bounded number of tokens."""
+        ends = np.cumsum(pa.compute.fill_null(pa.compute.list_value_length(ids), 0))
+        flat = pa.compute.list_flatten(ids)
+        out: list[list[bytes]] = [[] for _ in ends]
+        for begin in range(0, len(flat), TOKENS_AT_ONCE):
+            end = min(begin + TOKENS_AT_ONCE, len(flat))
+            first, last = np.searchsorted(ends, [begin, end - 1], "right")
+            cuts = np.clip(np.concatenate([[begin], ends[first : last + 1]]), begin, end) - begin
+            run = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), flat.slice(begin, end - begin))
+            self._table("encoded", doc=pa.array(range(first, last + 1), pa.int32()), ids=run)
+            for doc, chars in self.db.execute(DECODE_SQL).fetchall():
+                out[doc].append(chars.encode("latin-1"))
+        return [b"".join(runs) for runs in out]
+
+
+def pieces(text: str) -> Iterator[str]:
+    """The text in pieces that can be encoded apart, of about SLICE_BYTES characters where it has white space."""
+    begin = 0
+    while cut := _CUT.search(text, begin + SLICE_BYTES):
+        yield text[begin : cut.end()]
+        begin = cut.end()
+    yield text[begin:]
 
 
 def codec(path: str) -> Codec:

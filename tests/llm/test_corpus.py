@@ -187,6 +187,24 @@ def test_token_counts_and_encoding_match_the_libraries(docs, texts):
     assert {r.doc_id: bytes(r.decoded).decode() for r in byte_bpe.decode_ids(encoded, path).collect()} == texts
 
 
+def test_long_texts_are_encoded_in_pieces(monkeypatch):
+    import tiktoken
+
+    path = byte_bpe.ranks_path()
+    pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+    reference = tiktoken.Encoding("reference", pat_str=pattern, mergeable_ranks=byte_bpe.read_ranks(path), special_tokens={})
+    rng = random.Random(7)
+    texts = ["".join(rng.choices(["ab", "né", " ", "  ", "\n", "12", "'s", "!"], k=k)) for k in (0, 3, 3000, 0, 900, 1)] + ["x" * 700]
+    codec = byte_bpe.Codec(path)
+    monkeypatch.setattr(byte_bpe, "SLICE_BYTES", 100)
+    monkeypatch.setattr(byte_bpe, "WORD_BYTES", 50)
+    monkeypatch.setattr(byte_bpe, "TOKENS_AT_ONCE", 64)
+    monkeypatch.setattr(byte_bpe, "KNOWN_BYTES", 5000)
+    ids = codec.encode(texts)
+    assert [list(memoryview(i).cast("i")) for i in ids] == [reference.encode_ordinary(t) for t in texts]
+    assert codec.decode(byte_bpe._packed(ids)) == [t.encode() for t in texts]
+
+
 def test_personal_data(spark):
     # all addresses and numbers are made up
     texts = ["😀 a@b.com_x@y.zz 1.2.3.4.5.6.7.8", "4111 1111 1111 1111, +1 (988) 555-2485", "1.1.1.256 +12345678", None, "", "1" * 3000]
