@@ -8,9 +8,7 @@ that changes what it wrote before is noticed, because the earlier render is then
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator, Sequence
-from functools import lru_cache
 from os.path import commonprefix
 
 import pyarrow as pa
@@ -22,10 +20,9 @@ Template = Callable[[Sequence[Turn]], str]
 OUT_ROWS = 200
 
 
-@lru_cache(maxsize=256)
 def escape(text: str) -> str:
     """Put a backslash before every character that could begin a marker, and before backslashes."""
-    return re.sub(r"([\\<#])", r"\\\1", text)
+    return text.replace("\\", "\\\\").replace("<", "\\<").replace("#", "\\#")
 
 
 def marked_turns(turns: Sequence[Turn]) -> str:
