@@ -36,11 +36,11 @@ _DOUBLE_SPACE = regex.compile(rf"[{_W}][{_W}]")
 # Where a long text can be cut: after a part and before the white space that begins the next.
 _CUT = regex.compile(rf"[^{_W}](?=[{_W}])")
 #: What a worker remembers of encoded parts, in bytes with an allowance for each entry; it starts afresh beyond that.
-KNOWN_BYTES = 100_000_000
+KNOWN_BYTES = 250_000_000
 ENTRY_BYTES = 160
 #: Bytes of new words, and tokens to decode, that one query takes.
 WORD_BYTES = 1_500_000
-TOKENS_AT_ONCE = 500_000
+TOKENS_AT_ONCE = 1_000_000
 #: Longer words are merged one by one with a heap: the recursive query keeps each of its rounds.
 LONG_WORD_BYTES = 200
 SLICE_BYTES = 1_500_000
@@ -166,7 +166,7 @@ class Codec:
         for a, b in slices(merged, WORD_BYTES):
             self.words.update(zip(words[a:b], self._merge_words(merged[a:b])))
         self.known.update((p, b"".join(map(self.words.__getitem__, ws))) for p, ws in new.items())
-        self.known_bytes += sum(6 * len(p) + ENTRY_BYTES for p in chain(new, words))
+        self.known_bytes += 6 * sum(map(len, chain(new, words))) + ENTRY_BYTES * (len(new) + len(words))
         for i in unknown:
             found[i] = self.known[flat[i]]
         ends = list(accumulate(map(len, parts)))
