@@ -9,7 +9,6 @@ that changes what it wrote before is noticed, because the earlier render is then
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from os.path import commonprefix
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -30,6 +29,18 @@ def marked_turns(turns: Sequence[Turn]) -> str:
     return "".join(f"<turn {escape(role)}>\n{escape(text)}\n</turn>\n" for role, text in turns)
 
 
+def _shared(a: str, b: str) -> int:
+    """How many characters two texts begin alike, by comparing halves."""
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        if a[low:middle] == b[low:middle]:
+            low = middle
+        else:
+            high = middle - 1
+    return low
+
+
 def locate(turns: Sequence[Turn], template: Template, independent: bool = False) -> tuple[str, list[tuple[str, int, int, int, int]], bool]:
     """The formatted conversation, each turn's role and span, and whether history was rewritten.
 
@@ -46,10 +57,10 @@ def locate(turns: Sequence[Turn], template: Template, independent: bool = False)
     for i, (role, text) in enumerate(turns):
         context = [] if independent else turns[:i]
         now = template([*context, (role, text)])
-        same = len(done) if now.startswith(done) else len(commonprefix([done, now]))
+        same = len(done) if now.startswith(done) else _shared(done, now)
         rewritten |= same < len(done)
         probes = [template([*context, (role, probe)]) for probe in ("a", "b")]
-        head = len(commonprefix(probes))
+        head = _shared(*probes)
         tail = len(probes[0]) - head - 1
         spans.append((role, offset + same, offset + head, offset + len(now) - tail, offset + len(now)))
         if independent:
