@@ -90,9 +90,9 @@ def fit(terms: list[np.ndarray], toxic: np.ndarray) -> Machine:
     slot = np.full(BUCKETS, -1, np.int32)
     if positive in (0, n):
         return Machine(-30.0, slot, np.zeros(1), np.zeros((1, FACTORS)))
-    doc, bucket = np.repeat(np.arange(n), [len(t) for t in terms]), np.concatenate(terms).astype(np.int64)
+    doc, bucket = np.repeat(np.arange(n, dtype=np.int32), [len(t) for t in terms]), np.concatenate(terms)
     seen = np.bincount(bucket, minlength=BUCKETS)
-    seen_toxic = np.bincount(bucket, toxic[doc], BUCKETS)
+    seen_toxic = np.bincount(bucket[(toxic == 1)[doc]], minlength=BUCKETS)
     p, q = (seen_toxic + 0.5) / (positive + 1), (seen - seen_toxic + 0.5) / (n - positive + 1)
     tells = np.where(seen >= LEAST_DOCUMENTS, np.abs(p - q) / np.sqrt(p / positive + q / (n - positive)), 0)
     chosen = np.argsort(-tells, kind="stable")[:TERMS]
@@ -144,6 +144,7 @@ def train(docs: DataFrame, labels: DataFrame, sample_per_label: int = SAMPLE_PER
     rows = docs.select("doc_id", "text").join(sample, "doc_id").select("toxic", "text").mapInArrow(run, "toxic int, terms binary").toArrow()
     # in a fixed order, so that reruns give the same machine
     found = sorted(zip(rows["toxic"].to_pylist(), rows["terms"].to_pylist()))
+    del rows
     return fit([np.frombuffer(t, np.int32) for _, t in found], np.array([y for y, _ in found], np.float64))
 
 
