@@ -102,9 +102,14 @@ def rows_of_sql(tables_dir: str, sql: str):
     return sorted((tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()), key=repr)
 
 
+def same(a, b) -> bool:
+    """Equal, or numbers whose sixth decimal was rounded apart because sums ran in another order."""
+    return a == b or (isinstance(a, float) and isinstance(b, float) and abs(a - b) < 1.01e-6)
+
+
 def assert_same_rows(df, tables_dir: str, sql: str):
     got = rows_of_spark(df)
     want = rows_of_sql(tables_dir, sql)
     assert len(got) == len(want), f"{len(got)} rows from Spark, {len(want)} from SQL"
     for a, b in zip(got, want):
-        assert a == b, f"Spark {a} != SQL {b}"
+        assert len(a) == len(b) and all(map(same, a, b)), f"Spark {a} != SQL {b}"
