@@ -6,7 +6,8 @@ in one text. So the model learns that, say, an insult together with the mention
 more than the two apart, which additive weights cannot.
 
 The machine is fitted on a bounded sample of labelled documents and then scores every whole text
-in Arrow batches.
+in Arrow batches. Spark counts the sample's terms and picks those that tell something about the
+label; only these reach the fit.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.llm import tables
-from plumbline.llm.words import distinct, slices, split, texts_of
+from plumbline.llm.words import Words, distinct, slices, split, texts_of
 
 THRESHOLD = 0.3
 #: Bound of the labelled sample that the machine is fitted on, for each of the two labels.
@@ -30,26 +31,38 @@ BUCKETS = 1 << 18
 STEMS = (4, 5, 6, 7, 8)
 #: A term that stands so often in a text counts as a further term.
 REPEATS = (2, 3)
-#: Terms the machine knows: those whose presence tells most about the label in the sample.
-TERMS = 512
-#: A term must stand in this many sampled documents, so that chance finds don't count.
+#: The machine knows every term that stands in this many sampled documents and whose share differs
+#: between the two labels by this many standard errors, so that chance finds don't count.
 LEAST_DOCUMENTS = 5
+LEAST_ERRORS = 3.5
+#: How much more a missed toxic document costs than a false alarm while fitting.
+MISS_COST = 2.0
 FACTORS = 4
 ROUNDS = 60
-_TRIM = np.zeros(256, bool)
-_TRIM[[*b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"]] = True
+_INNER = np.ones(256, bool)
+_INNER[[*b" \t\n\v\f\r!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"]] = False
+
+
+def _trimmed(w: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Where words start and end without the punctuation around them; signs alone become empty."""
+    inner = np.flatnonzero(_INNER[w.data])
+    if not len(inner):
+        return w.start, w.start
+    start = np.minimum(inner[np.minimum(np.searchsorted(inner, w.start), len(inner) - 1)], w.end)
+    start = np.maximum(start, w.start)
+    return start, np.maximum(inner[np.searchsorted(inner, w.end) - 1] + 1, start)
 
 
 def term_buckets(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct (text, bucket) pairs of all terms, in order."""
     w = split(texts, lower=True)
-    start, end = w.start.copy(), w.end.copy()
-    for _ in range(8):  # punctuation around a word is no part of it
-        start += (start < end) & _TRIM[w.data[np.minimum(start, len(w.data) - 1)]] if len(start) else 0
-        end -= (start < end) & _TRIM[w.data[end - 1]] if len(end) else 0
-    keys = [w.prefix.hash(start, end)]
-    keys += [w.prefix.hash(start, np.minimum(start + n, end)) + np.uint64(n) for n in STEMS]
-    doc = np.concatenate([w.doc] * len(keys)).astype(np.int64) * BUCKETS
+    start, end = _trimmed(w)
+    doc, keys = [w.doc], [w.prefix.hash(start, end)]
+    for n in STEMS:
+        longer = end - start > n
+        doc.append(w.doc[longer])
+        keys.append(w.prefix.hash(start[longer], start[longer] + n) + np.uint64(n))
+    doc = np.concatenate(doc).astype(np.int64) * BUCKETS
     pairs, times = np.unique(doc + (np.concatenate(keys) % np.uint64(BUCKETS)).astype(np.int64), return_counts=True)
     again = [pairs[times >= n] // BUCKETS * BUCKETS + (pairs[times >= n] * 40_503 + n * 7_919) % BUCKETS for n in REPEATS]
     pairs = distinct(np.concatenate([pairs, *again]))
@@ -81,30 +94,24 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def fit(terms: list[np.ndarray], toxic: np.ndarray) -> Machine:
-    """Fit on the distinct term buckets of sampled documents by full-batch Adam on log loss.
+def fit(terms: list[np.ndarray], toxic: np.ndarray, known: np.ndarray, toxic_share: float) -> Machine:
+    """Fit on the distinct known terms of sampled documents by full-batch Adam on log loss.
 
-    Both labels weigh the same in all. Without documents of both labels every text scores 0.
+    ``terms`` holds places in ``known``, the buckets of the terms. ``toxic_share`` is the weight of
+    all toxic documents together, so a text without known terms scores about that. Without
+    documents of both labels every text scores 0.
     """
     n, positive = len(toxic), int(toxic.sum())
     slot = np.full(BUCKETS, -1, np.int32)
     if positive in (0, n):
         return Machine(-30.0, slot, np.zeros(1), np.zeros((1, FACTORS)))
-    doc, bucket = np.repeat(np.arange(n, dtype=np.int32), [len(t) for t in terms]), np.concatenate(terms)
-    seen = np.bincount(bucket, minlength=BUCKETS)
-    seen_toxic = np.bincount(bucket[(toxic == 1)[doc]], minlength=BUCKETS)
-    p, q = (seen_toxic + 0.5) / (positive + 1), (seen - seen_toxic + 0.5) / (n - positive + 1)
-    tells = np.where(seen >= LEAST_DOCUMENTS, np.abs(p - q) / np.sqrt(p / positive + q / (n - positive)), 0)
-    chosen = np.argsort(-tells, kind="stable")[:TERMS]
-    chosen = chosen[tells[chosen] > 0]
-    slot[chosen] = np.arange(len(chosen))
-    known = slot[bucket] >= 0
-    doc, at = doc[known], slot[bucket[known]]
-
-    size = max(1, len(chosen))
+    slot[known] = np.arange(len(known))
+    doc, at = np.repeat(np.arange(n, dtype=np.int32), [len(t) for t in terms]), np.concatenate(terms)
+
+    size = max(1, len(known))
     parameters = [np.zeros(1), np.zeros(size), np.random.default_rng(7).normal(0, 0.02, (size, FACTORS))]
     first, second = [np.zeros_like(x) for x in parameters], [np.zeros_like(x) for x in parameters]
-    share = np.where(toxic == 1, 0.5 / positive, 0.5 / (n - positive))
+    share = np.where(toxic == 1, toxic_share / positive, (1 - toxic_share) / (n - positive))
     for step in range(1, ROUNDS + 1):
         machine = Machine(float(parameters[0][0]), slot, parameters[1], parameters[2])
         margin, sums = machine._margin(doc, at, n)
@@ -119,6 +126,22 @@ def fit(terms: list[np.ndarray], toxic: np.ndarray) -> Machine:
     return Machine(float(parameters[0][0]), slot, parameters[1].astype(np.float32), parameters[2].astype(np.float32))
 
 
+def telling_terms(sample: DataFrame) -> np.ndarray:
+    """The buckets of all terms that tell the labels apart, in order; ``sample`` has toxic and terms.
+
+    Spark counts the documents of each term; at most BUCKETS counts can be left.
+    """
+    sizes = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
+    positive, negative = sizes.get(1, 0), sizes.get(0, 0)
+    if not positive or not negative:
+        return np.empty(0, np.int64)
+    counts = sample.select("toxic", F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("seen"), F.sum("toxic").alias("seen_toxic"))
+    p = (F.col("seen_toxic") + 0.5) / (positive + 1)
+    q = (F.col("seen") - F.col("seen_toxic") + 0.5) / (negative + 1)
+    tells = F.abs(p - q) / F.sqrt(p / positive + q / negative) >= LEAST_ERRORS
+    return np.sort(counts.filter((F.col("seen") >= LEAST_DOCUMENTS) & tells).select("term").toArrow()["term"].to_numpy())
+
+
 def train(docs: DataFrame, labels: DataFrame, sample_per_label: int = SAMPLE_PER_LABEL) -> Machine:
     """Fit on at most about ``sample_per_label`` documents of each label, drawn by a hash of the id.
 
@@ -129,23 +152,30 @@ def train(docs: DataFrame, labels: DataFrame, sample_per_label: int = SAMPLE_PER
     draw = F.xxhash64(F.lit(11), "doc_id").bitwiseAND(F.lit((1 << 31) - 1)) / float(1 << 31)
     wanted = F.when(F.col("toxic") == 1, sample_per_label / max(1, counts.get(1, 0))).otherwise(sample_per_label / max(1, counts.get(0, 0)))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def terms_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = texts_of(batch.column(1))
             for a, b in slices(texts):
                 doc, bucket = term_buckets(texts[a:b])
-                cut = np.searchsorted(doc, np.arange(b - a + 1))
-                packed = bucket.astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(a, b - a), pa.array([packed[i:j].tobytes() for i, j in zip(cut, cut[1:])], pa.binary())], ["toxic", "terms"])
+                cut = np.searchsorted(doc, np.arange(b - a + 1)).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), pa.ListArray.from_arrays(cut, bucket.astype(np.int32))], ["toxic", "terms"])
 
     # the sample is bounded by sample_per_label, so every executor can hold its ids
-    sample = F.broadcast(usable.filter(draw < wanted))
-    rows = docs.select("doc_id", "text").join(sample, "doc_id").select("toxic", "text").mapInArrow(run, "toxic int, terms binary").toArrow()
+    drawn = F.broadcast(usable.filter(draw < wanted))
+    sample = docs.select("doc_id", "text").join(drawn, "doc_id").select("toxic", "text").mapInArrow(terms_of, "toxic int, terms array<int>")
+    sample = tables.written(sample, "toxicity-sample")
+    known = telling_terms(sample)
+
+    def known_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = [np.flatnonzero(np.isin(known, t.values.to_numpy(), assume_unique=True)).astype(np.int32).tobytes() for t in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(places, pa.binary())], ["toxic", "terms"])
+
+    rows = sample.mapInArrow(known_of, "toxic int, terms binary").toArrow()
     # in a fixed order, so that reruns give the same machine
     found = sorted(zip(rows["toxic"].to_pylist(), rows["terms"].to_pylist()))
-    del rows
-    return fit([np.frombuffer(t, np.int32) for _, t in found], np.array([y for y, _ in found], np.float64))
+    return fit([np.frombuffer(t, np.int32) for _, t in found], np.array([y for y, _ in found], np.float64), known,
+               MISS_COST * counts.get(1, 0) / max(1.0, MISS_COST * counts.get(1, 0) + counts.get(0, 0)))
 
 
 def score(docs: DataFrame, machine: Machine, threshold: float = THRESHOLD) -> DataFrame:
@@ -186,6 +216,13 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The documents that the machine doesn't reject, columns unchanged."""
-    scored = _with_score(docs, train(docs, labels), "_toxicity")
-    return scored.filter(F.col("_toxicity") < threshold).drop("_toxicity")
+    """The documents that the machine doesn't reject, columns unchanged.
+
+    It learns from all ``labels``. Null and empty texts stay unless even a text without known terms
+    reaches the threshold; repeated rows stay or go together; an empty table stays empty.
+    """
+    name = "_toxicity"
+    while name in docs.columns:
+        name = f"_{name}"
+    scored = _with_score(docs, train(docs, labels), name)
+    return scored.filter(F.col(name) < threshold).drop(name)
