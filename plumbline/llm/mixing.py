@@ -60,6 +60,10 @@ def source_targets(sized: DataFrame, weights: Sequence[float] = WEIGHTS, share:
     )
 
 
+#: Columns that ``with_copies`` adds.
+ADDED = ("size", "source_size", "target", "copies")
+
+
 def _ranked(docs: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     """Documents with their source's figures, certain copies and rank between 0 and 1."""
     ratio = F.coalesce(F.try_divide("target", F.col("source_size").cast("double")), F.lit(0.0))
@@ -114,22 +118,27 @@ def with_copies(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: floa
     those named like the added ones are replaced.
     """
     # an id that is null draws its number like any other
-    sized = docs.withColumn("size", word_count("text")).withColumn("digits", F.length(F.bin(F.col("size"))).cast("long"))
+    others = {c: f"_other_{i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "text", "source", *ADDED)}
+    given = docs.select("doc_id", "text", "source", *[docs[f"`{c}`"].alias(name) for c, name in others.items()])
+    sized = given.withColumn("size", word_count("text")).withColumn("digits", F.length(F.bin(F.col("size"))).cast("long"))
     narrow = tables.written(sized.select(F.col("doc_id").cast("long").alias("doc_id"), "source", "size", "digits"), "sizes")
     sources = tables.written(source_targets(narrow, weights, share).coalesce(1), "targets")
     cuts = tables.written(_cuts(narrow, sources, seed).coalesce(1), "cuts")
-    plain = sized.drop("source_size", "size_digits", "target", "whole", "part", "odds", "rank", "last", "closing_id", "copies")
-    ranked = _ranked(plain, sources, seed)
+    ranked = _ranked(sized, sources, seed)
     sampled = (F.col("size") > 0) & ((F.struct("rank", F.col("doc_id").cast("long").alias("doc_id")) <= F.col("last")) | F.col("doc_id").eqNullSafe(F.col("closing_id")) & F.col("closing_id").isNotNull())
     return (
         ranked.join(cuts, ranked["source"].eqNullSafe(cuts["_cut_source"]), "left")
         .withColumn("copies", (F.col("whole") + F.coalesce((sampled & (F.col("part") > 0)).cast("long"), F.lit(0))).cast("long"))
-        .drop("_cut_source", "size_digits", "digits", "whole", "part", "odds", "rank", "last", "closing_id")
+        .select(*[F.col(others.get(c, c)).alias(c) for c in docs.columns if c not in ADDED], *ADDED)
     )
 
 
 def mixed(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE, seed: int = SEED) -> DataFrame:
-    """The mix itself: documents repeated as often as it takes them, columns unchanged."""
+    """The mix itself: documents repeated as often as it takes them, columns unchanged.
+
+    Odd rows count as in ``with_copies``: a text without words is taken only in whole copies, which
+    its source's target asks for.
+    """
     chosen = with_copies(docs.select(F.struct("*").alias("_row"), "doc_id", "text", "source"), weights, share, seed)
     return chosen.filter("copies > 0").select(F.explode(F.array_repeat("_row", F.col("copies").cast("int"))).alias("_row")).select("_row.*")
 

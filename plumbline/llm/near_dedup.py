@@ -234,9 +234,16 @@ def mark_near_copies(docs: DataFrame, width: int = SHINGLE_WORDS, similarity: in
 
 
 def drop_near_copies(docs: DataFrame, width: int = 5, similarity: int = 80) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id, columns unchanged."""
-    copies = mark_near_copies(docs, width, similarity).filter("NOT kept").select(F.col("doc_id").alias("_copy_id")).distinct()
-    return docs.join(copies, docs["doc_id"] == copies["_copy_id"], "left_anti")
+    """One document of each group of near duplicates, columns unchanged.
+
+    Rows are told apart by a hash of id and text, so every distinct text counts, also where an id
+    repeats or is null; which one of a group stays depends on that hash alone. Rows that repeat an
+    id together with its text stay or go together. Texts without words stay; an empty table stays
+    empty.
+    """
+    key = F.xxhash64("doc_id", "text")
+    copies = mark_near_copies(docs.select(key.alias("doc_id"), "text"), width, similarity).filter("NOT kept").select(F.col("doc_id").alias("_copy"))
+    return docs.join(copies.distinct(), key == copies["_copy"], "left_anti")
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
