@@ -249,6 +249,90 @@ def test_templates_see_whole_conversations(spark):
     assert chat.locate(turns, chat.marked_turns) == chat.locate(turns, chat.marked_turns, independent=True)
 
 
+def base_matches(text: str) -> dict[str, list[tuple[int, int]]]:
+    """The four kinds by Python's own patterns, in plain form."""
+
+    def luhn(d):
+        return sum(sum(divmod(2 * int(c), 10)) if i % 2 else int(c) for i, c in enumerate(reversed(d))) % 10 == 0
+
+    def card(m):
+        d = re.sub("[^0-9]", "", m)
+        return 13 <= len(d) <= 19 and luhn(d)
+
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(x) <= 255 for x in m.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", card),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(re.sub("[^0-9]", "", m)) <= 15),
+    }
+    return {k: [m.span() for m in re.finditer(p, text) if fits(m[0])] for k, (p, fits) in kinds.items()}
+
+
+def test_base_personal_data_equals_plain_patterns(spark):
+    # made-up strings of the signs that the patterns react to, and one text with very many matches
+    rng = random.Random(11)
+    texts = ["".join(rng.choices(["1", "25", "4111 1111 1111 1111", ".", "@", "a", "b.c", " ", "-", "+", "(", "é", "😀", "1.2.3.4"], k=rng.randrange(60))) for _ in range(400)]
+    texts.append("from 10.0.0.1 é " * 30_000)
+    found = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(8))
+    for r in found.collect():
+        assert {k: [tuple(s) for s in r[k]] for k in personal_data.KINDS} == base_matches(texts[r.doc_id]), texts[r.doc_id][:80]
+
+
+def test_discovered_identifiers_make_new_contexts_credible(spark):
+    # made up: "badge code" never stands before a seed, only before values that "reach me" discovers
+    texts = [f"please reach me user{i}@example.com today" for i in range(30)]
+    texts += [f"please reach me zx-{i}-77 today" for i in range(6)] + [f"the badge code zx-{i}-77 works" for i in range(6)]
+    texts += ["the badge code qq-900-1 works", "the year was 20245 then"]
+    found = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    rows = {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r["id"]] for r in found.collect()}
+    assert rows[42] == ["qq-900-1"] and rows[43] == [] and rows[30] == ["zx-0-77"]
+
+
+def test_wide_toxic_vocabulary_is_learned(spark):
+    # made up: 2,000 toxic words, each in few documents, among harmless ones
+    rng = random.Random(4)
+    rows = []
+    for i in range(4000):
+        words = [f"plain{rng.randrange(3000)}" for _ in range(30)]
+        if i % 2:
+            words[::2] = [f"{rng.randrange(2000):04d}grr" for _ in range(15)]
+        rows.append((i, " ".join(words), i % 2))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    machine = toxicity.train(table, table.filter("doc_id < 3600").select("doc_id", "toxic"))
+    wrong = toxicity.score(table, machine).filter("doc_id >= 3600 AND predicted <> toxic").count()
+    assert wrong <= 0.03 * 400
+    kept = toxicity.drop_toxic(table.withColumn("_toxicity", F.lit("user's own")), table.select("doc_id", "toxic"))
+    assert kept.columns == [*table.columns, "_toxicity"] and kept.filter("toxic = 1").count() <= 40 and kept.filter("toxic = 0").count() >= 1960
+
+
+def test_held_out_labels_have_no_part_in_scores(spark, tmp_path):
+    # made up; the second folder has the held-out labels turned around
+    rows = [(i, f"tree road {'snark' if i % 3 == 0 else 'lamp'} sun", int(i % 3 == 0)) for i in range(600)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    turned = F.when(toxicity.held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic")).alias("toxic")
+    results = []
+    for name, toxic in (("a", F.col("toxic")), ("b", turned)):
+        table.select("doc_id", "text").write.parquet(str(tmp_path / name / "documents.parquet"))
+        table.select("doc_id", toxic).write.parquet(str(tmp_path / name / "labels.parquet"))
+        results.append(sorted(map(tuple, toxicity.toxicity_scores(spark, str(tmp_path / name)).collect())))
+    assert results[0] == results[1] and 100 < sum(r[1] for r in results[0]) < 200
+
+
+def test_near_copies_with_repeated_ids(spark):
+    # made up: id 1 stands for two texts, of which one has a near copy
+    long = " ".join(f"w{i}" for i in range(200))
+    rows = [(0, long), (1, long + " end"), (1, "quite another text that nobody else has"), (None, long + " fin"), (2, None)]
+    kept = near_dedup.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(kept) == 3 and sum((r.text or "").startswith("w0") for r in kept) == 1
+
+
+def test_copies_keep_a_users_columns(spark):
+    table = spark.createDataFrame([(i, "a b c", "s", i * 10, "p") for i in range(5)], "doc_id long, text string, source string, rank long, part string")
+    marked = mixing.with_copies(table)
+    assert marked.columns == [*table.columns, *mixing.ADDED]
+    assert {(r.doc_id, r["rank"], r.part) for r in marked.collect()} == {(i, i * 10, "p") for i in range(5)}
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], DOCS)
     for result in (exact_dedup.mark_copies(empty), repeats.without_repeats(empty), near_dedup.mark_near_copies(empty), mixing.with_copies(empty), personal_data.find_personal_data(empty)):
