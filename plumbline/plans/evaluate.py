@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plumbline.functions import category_key
+from plumbline.operators import calibration
 from plumbline.operators import metrics as M
 from plumbline.plans.sql import category_sql, normalized
+from plumbline.schema import POSITIVE, STRING_FEATURES
 from plumbline.sources import tables
 from plumbline.sources.reports import write_metric_documents
 from plumbline.workspace import run_dir
@@ -373,3 +377,67 @@ WITH {_SCORED_SQL},
 SELECT *, selected_share / nullif(max(selected_share) OVER (PARTITION BY run_id, model_name, attribute), 0)
             AS impact_ratio
 FROM g"""
+
+
+#: Fewest rows of a group that is reported as weak.
+LEAST_GROUP_ROWS = 100
+_ONE_OR_TWO = [*[(c, None) for c in sorted(STRING_FEATURES)], *combinations(sorted(STRING_FEATURES), 2)]
+
+
+def find_weak_groups(spark: SparkSession, tables_dir: str, least_rows: int = LEAST_GROUP_ROWS) -> DataFrame:
+    """Groups of records, described by one or two categories, in which a model errs more than it does overall.
+
+    A group of two categories is reported only where it is worse than each of the two alone, so the
+    pair itself says something. Categories are those of ``audit_group_fairness``, unknown values
+    included. Rows are counted once per combination of all categories, and those counts are then
+    summed for every group. ``extra_errors`` are the errors beyond the model's usual share.
+    """
+    people = tables.records(spark, tables_dir).select("record_id", *[category_key(c).alias(c) for c in STRING_FEATURES]).distinct()
+    counts = [F.sum("n").alias("n"), F.sum("errors").alias("errors")]
+    cells = scored_rows(spark, tables_dir).join(people, "record_id").groupBy(*GROUPS, *STRING_FEATURES).agg(
+        F.count("*").alias("n"), F.count_if(F.col("label") != F.col("predicted")).alias("errors"))
+    none = F.lit(None).cast("string")
+    described = F.array(*[
+        F.struct(F.lit(a).alias("column_1"), F.col(a).alias("category_1"), (F.lit(b) if b else none).alias("column_2"), (F.col(b) if b else none).alias("category_2"))
+        for a, b in _ONE_OR_TWO])
+    names = ["column_1", "category_1", "column_2", "category_2"]
+    groups = cells.select(*GROUPS, "n", "errors", F.inline(described)).groupBy(*GROUPS, *names).agg(*counts).withColumn("error_share", F.col("errors") / F.col("n"))
+    usual = cells.groupBy(*GROUPS).agg((F.sum("errors") / F.sum("n")).alias("usual"))
+    found = groups.filter(F.col("n") >= least_rows).join(usual, GROUPS).filter("error_share > usual")
+    for i in (1, 2):
+        alone = groups.filter("column_2 IS NULL").select(*[F.col(c).alias(f"_{c}") for c in GROUPS], F.col("column_1").alias("_column"), F.col("category_1").alias("_category"), F.col("error_share").alias(f"alone_{i}"))
+        same = [F.col(c) == F.col(f"_{c}") for c in GROUPS] + [F.col(f"column_{i}") == F.col("_column"), F.col(f"category_{i}").eqNullSafe(F.col("_category"))]
+        found = found.join(alone, same, "left").drop("_column", "_category", *[f"_{c}" for c in GROUPS])
+    return found.filter("column_2 IS NULL OR error_share > greatest(alone_1, alone_2)").select(
+        *GROUPS, *names, F.col("n").alias("n_rows"), "error_share", (F.col("n") * (F.col("error_share") - F.col("usual"))).alias("extra_errors"))
+
+
+def _weak_group_sql(a: str, b: str | None) -> str:
+    second = f"'{b}', {b}" if b else "NULL, NULL"
+    return f"SELECT run_id, model_name, '{a}' AS column_1, {a} AS category_1, {second}, wrong FROM j"
+
+
+FIND_WEAK_GROUPS_SQL = f"""
+WITH {_SCORED_SQL},
+  people AS (SELECT DISTINCT record_id, {', '.join(f"{category_sql(c)} AS {c}" for c in STRING_FEATURES)} FROM census_records),
+  j AS (SELECT *, label <> predicted AS wrong FROM s JOIN people USING (record_id)),
+  usual AS (SELECT run_id, model_name, count_if(wrong) / count(*) AS usual FROM j GROUP BY ALL),
+  long (run_id, model_name, column_1, category_1, column_2, category_2, wrong) AS ({' UNION ALL '.join(_weak_group_sql(a, b) for a, b in _ONE_OR_TWO)}),
+  g AS (SELECT run_id, model_name, column_1, category_1, column_2, category_2, count(*) AS n_rows, count_if(wrong) / count(*) AS error_share FROM long GROUP BY ALL)
+SELECT g.*, n_rows * (error_share - usual) AS extra_errors
+FROM g JOIN usual USING (run_id, model_name)
+WHERE n_rows >= {LEAST_GROUP_ROWS} AND error_share > usual AND (column_2 IS NULL OR NOT EXISTS (
+  SELECT 1 FROM g o WHERE o.run_id = g.run_id AND o.model_name = g.model_name AND o.column_2 IS NULL AND o.error_share >= g.error_share
+    AND ((o.column_1 = g.column_1 AND o.category_1 IS NOT DISTINCT FROM g.category_1) OR (o.column_1 = g.column_2 AND o.category_1 IS NOT DISTINCT FROM g.category_2))))"""
+
+
+def calibrate_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Turn each model's stored scores into probabilities that match how often such records are labelled '>50K'.
+
+    Fitted for each run and model on its labelled rows, and saved under ``calibration`` of the run's
+    folder; applied to every stored prediction.
+    """
+    root = run_dir(spark, "calibrate_scores", tables_dir)
+    rows = tables.predictions(spark, tables_dir).select(*GROUPS, "record_id", "score").distinct()
+    calibration.fit_calibration(M.labelled_predictions(rows, tables.labels(spark, tables_dir)), GROUPS, POSITIVE).write.parquet(f"{root}/calibration")
+    return calibration.calibrated(rows, spark.read.parquet(f"{root}/calibration"), GROUPS)
