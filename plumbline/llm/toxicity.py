@@ -218,11 +218,13 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The documents that the machine doesn't reject, columns unchanged.
 
-    It learns from all ``labels``. Null and empty texts stay unless even a text without known terms
-    reaches the threshold; repeated rows stay or go together; an empty table stays empty.
+    It learns from all ``labels``. Texts that look no more toxic than one without known terms stay,
+    null and empty ones included, however many of the labelled documents are toxic. Repeated rows
+    stay or go together; an empty table stays empty.
     """
     name = "_toxicity"
     while name in docs.columns:
         name = f"_{name}"
-    scored = _with_score(docs, train(docs, labels), name)
-    return scored.filter(F.col(name) < threshold).drop(name)
+    machine = train(docs, labels)
+    without_terms = float(machine.score([b""])[0]) + 1e-9
+    return _with_score(docs, machine, name).filter((F.col(name) < threshold) | (F.col(name) <= without_terms)).drop(name)
