@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import functions as F
 
 from plumbline.operators import metrics as M
@@ -47,6 +49,24 @@ def test_label_join_and_monitors_survive_a_restart(spark, sf_small, tmp_path):
     assert spark.read.parquet(path("monitor")).agg(F.sum("n_rows")).first()[0] == pred.distinct().count()
 
 
+def test_stream_state_is_kept_on_disk_and_copies_are_joined_once(spark, tmp_path):
+    from plumbline.schema import LABELS_SCHEMA, RECORDS_SCHEMA
+    from plumbline.streaming import jobs as S
+
+    path = lambda name: str(tmp_path / name)
+    record = lambda i: {"record_id": i, "batch_id": 1, "collected_at": datetime.datetime(2024, 1, 1), "ingested_at": datetime.datetime(2024, 1, 2)}
+    as_rows = lambda rows, schema: spark.createDataFrame([tuple(r.get(c) for c in schema.names) for r in rows], schema)
+    label = {"record_id": 1, "income": " >50K.", "labelled_at": datetime.datetime(2024, 2, 1)}
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    for _ in range(2):  # both inputs are delivered again
+        as_rows([record(1), record(1), record(2)], RECORDS_SCHEMA).write.mode("append").parquet(path("r"))
+        as_rows([label, label], LABELS_SCHEMA).write.mode("append").parquet(path("l"))
+        S.attach_labels(spark, path("r"), path("l"), path("joined"), path("c"))
+    assert [(r.record_id, r.income) for r in spark.read.parquet(path("joined")).collect()] == [(1, ">50K")]
+    assert "RocksDBStateStoreProvider" in (tmp_path / "c" / "offsets" / "0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
+
+
 def test_models_meet_quality_floors(spark, sf_mid):
     ev = {r.model_name: r for r in models.evaluate_trained_models(spark, sf_mid).collect()}
     split = prepare.split_table(spark, sf_mid).filter(F.col("split") == "test")
