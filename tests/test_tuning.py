@@ -7,6 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from plumbline.operators import models as ML
 from plumbline.operators.split import stratified_folds
 from plumbline.plans import prepare, tuning
 
@@ -61,3 +62,13 @@ def test_a_shuffled_column_keeps_its_values(spark, monkeypatch):
         assert all(r[other] == given[r.record_id][other] for r in mine)
         assert sum(r[column] == given[r.record_id][column] for r in mine) < 30
     assert sorted(map(repr, found)) == sorted(map(repr, tuning.with_one_column_shuffled(rows.repartition(3), ["a", "b"]).collect()))
+
+
+def test_a_fit_has_few_even_tasks_and_no_join(spark, monkeypatch):
+    monkeypatch.setattr(ML, "ROWS_A_TASK", (10, 100))
+    slots = spark.sparkContext.defaultParallelism
+    rows = lambda n: spark.range(0, n, 1, 50).select(F.col("id").alias("record_id"), F.lit(None).cast("double").alias("age"), F.when(F.col("id") % 2 == 0, ">50K").otherwise("<=50K").alias("income"))
+    tasks = lambda n: ML.training_frame(rows(n), ["age"], n).rdd.getNumPartitions()
+    assert (tasks(15), tasks(slots * 100), tasks(slots * 100 + 1)) == (2, slots, 2 * slots)
+    frame = ML.training_frame(rows(20), ["age"], 20)
+    assert {(r.age, r.label) for r in frame.collect()} == {(0.0, 1.0), (0.0, 0.0)} and frame.count() == 20
