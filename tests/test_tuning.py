@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime
+import threading
+import time
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -72,3 +74,19 @@ def test_a_fit_has_few_even_tasks_and_no_join(spark, monkeypatch):
     assert (tasks(15), tasks(slots * 100), tasks(slots * 100 + 1)) == (2, slots, 2 * slots)
     frame = ML.training_frame(rows(20), ["age"], 20)
     assert {(r.age, r.label) for r in frame.collect()} == {(0.0, 1.0), (0.0, 0.0)} and frame.count() == 20
+
+
+def test_large_fits_run_one_by_one(spark, monkeypatch):
+    monkeypatch.setattr(tuning, "ROWS_AT_ONCE", 100)
+    running, most, lock = [0], [0], threading.Lock()
+
+    def task():
+        with lock:
+            running[0] += 1
+            most[0] = max(most[0], running[0])
+        time.sleep(0.1)
+        with lock:
+            running[0] -= 1
+        return 1
+
+    assert tuning._at_once(spark, [task] * 4, 60) == [1] * 4 and most == [1]
