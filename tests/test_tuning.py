@@ -67,11 +67,11 @@ def test_a_shuffled_column_keeps_its_values(spark, monkeypatch):
 
 
 def test_a_fit_has_few_even_tasks_and_no_join(spark, monkeypatch):
-    monkeypatch.setattr(ML, "ROWS_A_TASK", (10, 100))
+    monkeypatch.setattr(ML, "ROWS_A_TASK", 100)
     slots = spark.sparkContext.defaultParallelism
     rows = lambda n: spark.range(0, n, 1, 50).select(F.col("id").alias("record_id"), F.lit(None).cast("double").alias("age"), F.when(F.col("id") % 2 == 0, ">50K").otherwise("<=50K").alias("income"))
     tasks = lambda n: ML.training_frame(rows(n), ["age"], n).rdd.getNumPartitions()
-    assert (tasks(15), tasks(slots * 100), tasks(slots * 100 + 1)) == (2, slots, 2 * slots)
+    assert (tasks(100), tasks(101), tasks(slots * 100 + 1)) == (50, slots if slots > 1 else 2, 2 * slots)
     frame = ML.training_frame(rows(20), ["age"], 20)
     assert {(r.age, r.label) for r in frame.collect()} == {(0.0, 1.0), (0.0, 0.0)} and frame.count() == 20
 
