@@ -14,6 +14,7 @@ grouped aggregate, so a group that holds a third of all documents is summed in e
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from statistics import NormalDist
 
 import numpy as np
@@ -190,8 +191,8 @@ def minimum_covariance(rows: DataFrame) -> DataFrame:
     """centre and inverse for each ``group`` of rows that holds enough documents.
 
     Starts from medians and the spread of the middle half. Each step then takes the closest three
-    quarters of every group by its current estimate and estimates anew, until no group's core gets
-    more compact.
+    quarters of every group by its current estimate and estimates anew. A group whose core gets no more
+    compact is settled, and its documents take no part in further steps.
     """
     large = rows.groupBy("group").agg(
         F.count("*").alias("n"), *[F.percentile_approx(s, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.lit(1000)).alias(s) for s in NAMES]
@@ -203,16 +204,20 @@ def minimum_covariance(rows: DataFrame) -> DataFrame:
 
     each = [f"sum({s})" for s in NAMES] + [f"sum({NAMES[i]} * {NAMES[j]})" for i, j in PAIRS]
     until = Window.partitionBy("group").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    settled = []
     for _ in range(MOST_STEPS):
         near = rows.join(_small(now), "group").withColumn("slice", F.floor(F.log2(F.expr(_distance()) + 1e-6) * SLICES))
         slices_ = near.groupBy("group", "slice").agg(F.count("*").alias("n"), *[F.expr(e).alias(f"m{k}") for k, e in enumerate(each)])
         core = slices_.withColumn("before", F.coalesce(F.sum("n").over(until), F.lit(0))).withColumn("all", F.sum("n").over(Window.partitionBy("group"))).filter(F.col("before") < CORE * F.col("all"))
         sums = core.groupBy("group").agg(F.sum("n").alias("n"), *[F.sum(f"m{k}").alias(f"m{k}") for k in range(len(each))])
         sums = sums.select("group", "n", F.array(*[f"m{k}" for k in range(D)]).alias("sums"), F.array(*[f"m{k}" for k in range(D, len(each))]).alias("products"))
-        last, now = now, tables.written(_estimates(sums), "estimates")
-        if now.alias("a").join(last.alias("b"), "group").filter("a.volume < b.volume - 0.01").isEmpty():
+        last = now.select("group", F.col("volume").alias("before"))
+        found = tables.written(_estimates(sums).join(_small(last), "group"), "estimates")
+        settled.append(found.filter("volume >= before - 0.01"))
+        now = found.filter("volume < before - 0.01").drop("before")
+        if now.isEmpty():
             break
-    return now.select("group", "centre", "inverse")
+    return reduce(DataFrame.unionByName, settled, now.withColumn("before", F.lit(None).cast("double"))).select("group", "centre", "inverse")
 
 
 def judge(docs: DataFrame) -> DataFrame:

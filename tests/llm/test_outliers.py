@@ -58,5 +58,21 @@ def test_small_and_empty_tables_keep_what_passes_the_limits(spark):
     assert outliers.judge(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_settled_groups_take_no_part_in_further_steps(spark, monkeypatch):
+    rng, taken, estimates = random.Random(10), [], outliers._estimates
+
+    def watched(sums):
+        taken.append({r.group for r in sums.select("group").collect()})
+        return estimates(sums)
+
+    monkeypatch.setattr(outliers, "_estimates", watched)
+    # one group is even; in the other, two clouds overlap, so its core moves for several steps
+    rows = [("even", *[rng.gauss(0, 1) for _ in outliers.NAMES]) for _ in range(400)]
+    rows += [("two clouds", *[rng.gauss(3 * (i % 5 < 2), 1 + i % 3) for _ in outliers.NAMES]) for i in range(400)]
+    found = outliers.minimum_covariance(spark.createDataFrame(rows, ["group", *outliers.NAMES])).collect()
+    assert sorted(r.group for r in found) == ["even", "two clouds"]
+    assert all(after <= before for before, after in zip(taken, taken[1:])) and len(taken[-1]) == 1
+
+
 def test_chi_square_quantiles():
     assert outliers._chi_square(0.95, 7) == pytest.approx(14.07, rel=0.01) and outliers._share_below(14.07, 7) == pytest.approx(0.95, abs=0.002)
