@@ -7,6 +7,7 @@ import io
 
 import pytest
 
+from plumbline.operators import clean
 from plumbline.plans import evaluate, gate, validate
 from test_sql_parity import CASES
 
@@ -41,3 +42,14 @@ def test_profiles_read_only_the_columns_they_use(spark, sf_small):
     plan = _plan(validate.outliers_by_enumerator(spark, sf_small))
     schemas = [line for line in plan.splitlines() if line.startswith("ReadSchema")]
     assert schemas and all("workclass" not in s and "collected_at" not in s for s in schemas)
+
+
+@pytest.mark.parametrize("dedupe", [clean.keep_first_keys, clean.dedupe_keep_first])
+def test_mostly_distinct_rows_are_not_grouped_before_the_shuffle(spark, dedupe, monkeypatch):
+    monkeypatch.setattr(clean, "FEW_ROWS", 2)
+    rows = spark.createDataFrame([(3, 1, "a"), (2, 1, "a"), (1, None, "a")], "record_id long, x long, y string")
+    kept = dedupe(rows, ["x", "y"])
+    tree = _plan(kept).split("\n\n")[0].splitlines()
+    exchange = next(i for i, line in enumerate(tree) if "Exchange" in line)
+    assert not any("Aggregate" in line for line in tree[exchange:])
+    assert sorted(r.record_id for r in kept.collect()) == [1, 2]
