@@ -9,6 +9,7 @@ import pytest
 
 from plumbline.operators import clean
 from plumbline.plans import evaluate, gate, validate
+from plumbline.workspace import write_by_split
 from test_sql_parity import CASES
 
 NO_SQL_JOBS = [
@@ -53,3 +54,12 @@ def test_mostly_distinct_rows_are_not_grouped_before_the_shuffle(spark, dedupe,
     exchange = next(i for i, line in enumerate(tree) if "Exchange" in line)
     assert not any("Aggregate" in line for line in tree[exchange:])
     assert sorted(r.record_id for r in kept.collect()) == [1, 2]
+
+
+def test_writing_by_split_keeps_every_row_and_the_session_s_settings(spark, tmp_path):
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    split = "CASE WHEN id % 2 = 0 THEN 'test' ELSE 'train' END AS split"
+    write_by_split(spark.range(0, 10, 1, 1).selectExpr("id", split), str(tmp_path / "rows"))
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
+    written = spark.read.parquet(str(tmp_path / "rows"))
+    assert {(r.id, r.split) for r in written.collect()} == {(i, "train" if i % 2 else "test") for i in range(10)}
