@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline import functions as fx
+from plumbline.operators.clean import side_by_side
 from plumbline.operators.features import BROADCAST_LOOKUP_ROWS
 from plumbline.plans.sql import WS_CLASS
 from plumbline.schema import STRING_FEATURES
@@ -38,9 +39,13 @@ def standardized(records: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def standardize_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Elect the spellings of all categories and write the distinct records with them."""
+    """Elect the spellings of all categories and write the distinct records with them.
+
+    The distinct records are written once as they are, for both steps to read.
+    """
     root = run_dir(spark, "standardize_categories", tables_dir)
-    records = tables.records(spark, tables_dir).distinct()
+    side_by_side(tables.records(spark, tables_dir), ["record_id"]).distinct().write.parquet(f"{root}/distinct")
+    records = spark.read.parquet(f"{root}/distinct")
     spellings(records).write.parquet(f"{root}/spellings")
     found = spark.read.parquet(f"{root}/spellings")
     standardized(records, found).write.parquet(f"{root}/records")
