@@ -36,14 +36,14 @@ _DOUBLE_SPACE = regex.compile(rf"[{_W}][{_W}]")
 # Where a long text can be cut: after a part and before the white space that begins the next.
 _CUT = regex.compile(rf"[^{_W}](?=[{_W}])")
 #: What a worker remembers of encoded parts, in bytes with an allowance for each entry; it starts afresh beyond that.
-KNOWN_BYTES = 250_000_000
+KNOWN_BYTES = 100_000_000
 ENTRY_BYTES = 160
 #: Bytes of new words, and tokens to decode, that one query takes.
-WORD_BYTES = 1_500_000
-TOKENS_AT_ONCE = 1_000_000
+WORD_BYTES = 200_000
+TOKENS_AT_ONCE = 100_000
 #: Longer words are merged one by one with a heap: the recursive query keeps each of its rounds.
 LONG_WORD_BYTES = 200
-SLICE_BYTES = 1_500_000
+SLICE_BYTES = 500_000
 
 CONTRACT_SQL = """
 WITH RECURSIVE contracted(word, ids, round) AS (
@@ -90,8 +90,7 @@ class Codec:
         self._table("merges", lhs=pa.array(lhs, pa.int32()), rhs=pa.array(rhs, pa.int32()), merged=pa.array(merged, pa.int32()))
         self._table("vocabulary", id=pa.array(self.ranks.values(), pa.int32()), chars=pa.array([t.decode("latin-1") for t in self.ranks]))
         self.letter = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
-        self.words: dict[str, bytes] = {}
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}  # of words and of parts, most of which are one word
         self.known_bytes = 0
 
     def _table(self, name: str, **columns: pa.Array) -> None:
@@ -155,18 +154,18 @@ class Codec:
         ]
         if self.known_bytes > KNOWN_BYTES:
             self.known.clear()
-            self.words.clear()
             self.known_bytes = 0
         flat = list(chain.from_iterable(parts))
         found = list(map(self.known.get, flat))
         unknown = [i for i, ids in enumerate(found) if ids is None]
         new = {flat[i]: SPLIT.findall(flat[i]) for i in unknown}
-        words = list({w for ws in new.values() for w in ws if w not in self.words})
+        words = list({w for ws in new.values() for w in ws if w not in self.known})
         merged = [w.encode() for w in words]
         for a, b in slices(merged, WORD_BYTES):
-            self.words.update(zip(words[a:b], self._merge_words(merged[a:b])))
-        self.known.update((p, b"".join(map(self.words.__getitem__, ws))) for p, ws in new.items())
-        self.known_bytes += 6 * sum(map(len, chain(new, words))) + ENTRY_BYTES * (len(new) + len(words))
+            self.known.update(zip(words[a:b], self._merge_words(merged[a:b])))
+        composed = {p: b"".join(map(self.known.__getitem__, ws)) for p, ws in new.items() if len(ws) != 1}
+        self.known.update(composed)
+        self.known_bytes += 6 * sum(map(len, chain(composed, words))) + ENTRY_BYTES * (len(composed) + len(words))
         for i in unknown:
             found[i] = self.known[flat[i]]
         ends = list(accumulate(map(len, parts)))

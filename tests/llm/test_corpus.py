@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import pytest
@@ -205,6 +206,16 @@ def test_long_texts_are_encoded_in_pieces(monkeypatch):
     assert codec.decode(byte_bpe._packed(ids)) == [t.encode() for t in texts]
 
 
+def test_encoding_a_long_text_takes_little_memory():
+    codec = byte_bpe.Codec(byte_bpe.ranks_path())
+    tracemalloc.start()
+    try:
+        codec.encode(["one of many words " * 150_000])
+        assert tracemalloc.get_traced_memory()[1] < 40_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_personal_data(spark):
     # all addresses and numbers are made up
     texts = ["😀 a@b.com_x@y.zz 1.2.3.4.5.6.7.8", "4111 1111 1111 1111, +1 (988) 555-2485", "1.1.1.256 +12345678", None, "", "1" * 3000]
