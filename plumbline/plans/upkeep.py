@@ -3,7 +3,7 @@
 Every refresh takes in the arrivals since the last one and appends what they change:
 
 * ``holders``: records that are the first of their kind, the smallest record_id among all with the
-  same 14 features, each with the split that its kind has;
+  same 14 features, each with the split that its kind has and the id that it replaces;
 * ``labels``: usable labels;
 * ``entries``: holders that have a label, rows of the training tables;
 * ``gone``: ids that a smaller one has replaced since.
@@ -36,8 +36,10 @@ from plumbline.workspace import run_dir
 UTC = datetime.timezone.utc
 #: Arrivals up to each of these times make a refresh, then all others.
 REFRESHES = (datetime.datetime(2024, 7, 1, tzinfo=UTC), datetime.datetime(2024, 12, 1, tzinfo=UTC), None)
+#: Two hashes of a record's features that together tell its kind: no two kinds share 128 bits.
+KIND = ["kind", "kind_too"]
 PARTS = {
-    "holders": ["record_id", *FEATURES, "ingested_at", "split", "kind"],
+    "holders": ["record_id", *FEATURES, "ingested_at", "split", *KIND, "held_id"],
     "labels": ["record_id", LABEL, "labelled_at"],
     "entries": ["record_id", *FEATURES, LABEL, "split", "entered_at"],
     "gone": ["record_id"],
@@ -53,6 +55,12 @@ def split_of_kind() -> F.Column:
     return F.when(drawn < _TEST_BELOW, "test").otherwise("train")
 
 
+def with_kind(rows: DataFrame) -> DataFrame:
+    """Add the columns KIND. A hash passes over nulls, so each cell goes in with a mark for null."""
+    cells = [x for c in FEATURES for x in (F.col(c).isNull(), F.col(c))]
+    return rows.withColumns({KIND[0]: F.xxhash64(*cells), KIND[1]: F.xxhash64(F.lit(1), *cells)})
+
+
 class TrainingTables:
     """The written tables under ``root``, as the finished refreshes left them."""
 
@@ -93,26 +101,25 @@ class TrainingTables:
             return rows.filter(F.col(time) <= F.timestamp_micros(F.lit(last)))
 
         arrived = sentinel_free(new(records, "ingested_at").select("record_id", *FEATURES, "ingested_at"))
-        arrived = C.dedupe_keep_first(arrived, FEATURES).withColumns({"split": split_of_kind(), "kind": F.xxhash64(*FEATURES)})
+        # grouped and looked up by kind, so that features are shuffled once and earlier ones not at all
+        arrived = C.dedupe_keep_first(with_kind(arrived), KIND).withColumn("split", split_of_kind())
         if folders:
-            before = self.part("holders", folders).select(F.col("record_id").alias("held_id"), *[F.col(c).alias(f"held_{c}") for c in [*FEATURES, "kind"]])
-            same = F.col("kind") == F.col("held_kind")
-            for c in FEATURES:
-                same &= F.col(c).eqNullSafe(F.col(f"held_{c}"))
-            arrived = arrived.join(before, same, "left").groupBy(*PARTS["holders"]).agg(F.min("held_id").alias("held_id"))
-            arrived.filter("held_id IS NULL OR record_id < held_id").write.parquet(f"{out}/changed")
-            now("changed").select(PARTS["holders"]).write.parquet(f"{out}/holders")
-            now("changed").filter("held_id IS NOT NULL").select(F.col("held_id").alias("record_id")).write.parquet(f"{out}/gone")
+            held = self.part("holders", folders).groupBy(*KIND).agg(F.min("record_id").alias("held_id"))
+            arrived = arrived.join(held, KIND, "left").filter("held_id IS NULL OR record_id < held_id")
         else:
-            arrived.select(PARTS["holders"]).write.parquet(f"{out}/holders")
-            self.spark.createDataFrame([], "record_id long").write.parquet(f"{out}/gone")
+            arrived = arrived.withColumn("held_id", F.lit(None).cast("long"))
+        arrived.select(PARTS["holders"]).write.parquet(f"{out}/holders")
+        now("holders").filter("held_id IS NOT NULL").select(F.col("held_id").alias("record_id")).write.parquet(f"{out}/gone")
         usable = labels.select("record_id", "labelled_at", LABEL)
         new(usable, "labelled_at").distinct().withColumn(LABEL, C.normalize_label(LABEL)).filter(C.is_usable_label(LABEL)).select(PARTS["labels"]).write.parquet(f"{out}/labels")
 
         entries = now("holders").join(self.part("labels", [*folders, out]), "record_id")
         if folders:  # records that were waiting for their label
-            waiting = self.part("holders", folders).join(now("labels"), "record_id")
-            entries = entries.unionByName(waiting.join(self.part("gone", [*folders, out]), "record_id", "left_anti"))
+            before = self.part("holders", folders)
+            # mostly few labels: once they are found by id, Spark can send them to the features instead of shuffling these
+            late = now("labels").join(before, "record_id", "left_semi").join(self.part("gone", [*folders, out]), "record_id", "left_anti")
+            late.write.parquet(f"{out}/late_labels")
+            entries = entries.unionByName(before.join(now("late_labels"), "record_id"))
         entries.withColumn("entered_at", F.greatest("ingested_at", "labelled_at")).select(PARTS["entries"]).write.parquet(f"{out}/entries")
         done = self.spark.createDataFrame([(out, last)], "folder string, until long")
         done.coalesce(1).write.mode("append").parquet(f"{self.root}/finished")

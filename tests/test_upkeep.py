@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from plumbline.plans.upkeep import TrainingTables
+from plumbline.plans.upkeep import KIND, TrainingTables, with_kind
 from plumbline.schema import FEATURES, LABELS_SCHEMA, RECORDS_SCHEMA, STRING_FEATURES
 
 DAY = datetime.timedelta(days=1)
@@ -68,3 +68,12 @@ def test_cuts_and_stops_change_nothing(spark, arrivals, tmp_path, monkeypatch):
     parts.refresh(*arrivals)
     parts.refresh(*arrivals)  # nothing new
     assert kept(parts) == want
+
+
+def test_kinds_differ_wherever_a_cell_does(spark):
+    cells = [{}, {"workclass": "a"}, {"education": "a"}, {"workclass": "a", "education": "b"}, {"workclass": "ab"}, {"workclass": ""}, {"age": 0}, {"fnlwgt": 0}]
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RECORDS_SCHEMA if f.name in FEATURES)
+    names = [f.name for f in RECORDS_SCHEMA if f.name in FEATURES]
+    found = with_kind(spark.createDataFrame([tuple(c.get(n) for n in names) for c in cells * 2], schema))
+    for column in KIND:
+        assert sorted(r["count"] for r in found.groupBy(column).count().collect()) == [2] * len(cells)
