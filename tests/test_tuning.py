@@ -25,6 +25,19 @@ def test_folds_are_even_within_each_class(spark):
         assert max(sizes[label, f] for f in range(3)) - min(sizes[label, f] for f in range(3)) <= 1
 
 
+def test_candidates_that_differ_in_rounds_share_a_fit(spark):
+    assert tuning.shared_fits(tuning.CANDIDATES) == [[2, 0], [1]]
+    value = lambda seed: F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(50)).cast("double")
+    rows = spark.range(3000).select(F.col("id").alias("record_id"), value(1).alias("age"), value(2).alias("education"))
+    likely = F.col("age") + F.col("education") + F.pmod(F.xxhash64("record_id"), F.lit(40)) > 75
+    rows = rows.withColumn("income", F.when(likely, ">50K").otherwise("<=50K"))
+    spec = lambda rounds: ML.ModelSpec("global", "gradient_boosted_trees", ("age", "education"), (("maxIter", rounds), ("maxDepth", 3)))
+    own = ML.score(spec(2), ML.fit_on(spec(2), rows), rows).orderBy("record_id").collect()
+    first = ML.score_with_first_trees(spec(5), ML.fit_on(spec(5), rows), rows, 2).orderBy("record_id").collect()
+    assert [r.predicted for r in first] == [r.predicted for r in own] and len({r.predicted for r in own}) == 2
+    assert max(abs(a.score - b.score) for a, b in zip(first, own)) < 1e-12
+
+
 def test_test_rows_never_change_the_choice(spark, sf_small, monkeypatch):
     before = tuning.tune_global_model(spark, sf_small, SMALL).collect()
     read = prepare.read_split_table
